@@ -194,18 +194,38 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], n
     )
 
 
+# Largest non-null count of one column for which quantiles use Spark's exact
+# ``percentile`` aggregate, whose buffer holds the column's distinct values in
+# one task; larger columns go through the distributed rank table.
+PERCENTILE_ROWS = 1_000_000
+
+
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Exact quantiles of several columns of one table, returned to the driver.
 
-    The result is bounded by len(columns) × len(probs) numbers.
+    One aggregate counts the non-null values of each column; columns up to
+    ``PERCENTILE_ROWS`` values are then done in one ``percentile`` aggregate,
+    larger ones through the rank table. The result is bounded by
+    len(columns) × len(probs) numbers.
     """
+    columns = list(columns)
     if not columns:
         return {}
-    long_df = unpivot_columns(df, [], columns)
-    rows = exact_quantiles(long_df, ["column_name"], probs).collect()
+    counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    small = [c for i, c in enumerate(columns) if counts[f"n{i}"] <= PERCENTILE_ROWS]
+    large = [c for c in columns if c not in small]
     out = {c: [None] * len(probs) for c in columns}
-    for row in rows:
-        out[row["column_name"]] = [row[f"q_{i}"] for i in range(len(probs))]
+    if small:
+        row = df.agg(
+            *[F.percentile(F.col(c).cast("double"), [float(q) for q in probs]).alias(f"p{i}") for i, c in enumerate(small)]
+        ).first()
+        for i, c in enumerate(small):
+            if row[f"p{i}"] is not None:
+                out[c] = [float(x) if x is not None else None for x in row[f"p{i}"]]
+    if large:
+        long_df = unpivot_columns(df, [], large)
+        for r in exact_quantiles(long_df, ["column_name"], probs).collect():
+            out[r["column_name"]] = [r[f"q_{i}"] for i in range(len(probs))]
     return out
 
 

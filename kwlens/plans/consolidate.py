@@ -28,6 +28,7 @@ from kwlens.operators.cleaning import (
     convert_currency,
     double_columns,
 )
+from kwlens.functions.text import clean_label
 from kwlens.operators.stats import column_quantiles
 from kwlens.sources.exports import (
     brand_keys,
@@ -114,29 +115,43 @@ def clean_lines(raw: DataFrame, params: CleanParams, dropped: list[str]) -> Data
 def consolidate(raw: DataFrame, params: CleanParams | None = None, fill: bool = True) -> Consolidation:
     """Run the cleaning steps on a raw line table (see module docstring).
 
-    The null shares that decide which columns are dropped ride along in the
-    keyword aggregation as per-group null counts (the null-keyword group
-    included), so the lines are scanned and shuffled once; the shares are then
-    summed over the much smaller grouped table.
+    Plan: one hash aggregate per keyword (the null-keyword group included)
+    carries line counts, per-column null counts, the numeric means and the
+    first line's order key; every buffer is fixed-width, so it runs in
+    generated code with map-side partial aggregation, which absorbs a head
+    keyword. The first line's competition and brand come from a second,
+    narrow aggregate over (keyword, competition, brand) groups, already
+    reduced map-side, joined back on keyword. Null shares then decide the
+    dropped columns from the small grouped table, without another pass.
     Raises ValueError when there is no line or no keyword column.
     """
     params = params or CleanParams()
     if "keyword" not in raw.columns:
         raise ValueError("no keyword column in the readable exports")
     value_cols = [c for c in raw.columns if c not in ("export_id", "line_no", "file_pos", "marca")]
-    lines = clean_lines(raw.withColumns({f"_raw_{i}": F.col(c) for i, c in enumerate(value_cols)}), params, [])
-    nums = [c for c in double_columns(lines, exclude=("export_id", "line_no", "file_pos")) if not c.startswith("_raw_")]
-    order = F.struct("file_pos", "line_no")
-    aggs = [F.count(F.lit(1)).alias("_lines")]
-    aggs += [F.count_if(F.col(f"_raw_{i}").isNull()).alias(f"_null_{i}") for i in range(len(value_cols))]
-    aggs += [F.min_by(F.col(c), order).alias(c) for c in ("marca", "competition") if c in lines.columns]
+    lines = raw.withColumn("_order", F.col("file_pos").cast("long") * F.lit(1 << 32) + F.col("line_no").cast("long"))
+    lines = add_proportions(lines, [c for c in params.percent_columns if c in lines.columns])
+    if params.rate and params.suffix:
+        lines = convert_currency(lines, params.rate, params.suffix)
+    cats = {c: clean_label(c) for c in params.category_columns if c in lines.columns}
+    nums = [c for c in double_columns(lines, exclude=("export_id", "line_no", "file_pos", "_order"))]
+    aggs = [F.count(F.lit(1)).alias("_lines"), F.min("_order").alias("_first")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(value_cols)]
     aggs += [F.avg(F.col(c).cast("double")).alias(c) for c in nums]
-    grouped = _keep_cached(lines.groupBy("keyword").agg(*aggs))
+    texts = ["marca", *cats]
+    firsts = (
+        lines.where(F.col("keyword").isNotNull())
+        .select("keyword", "_order", "marca", *[e.alias(c) for c, e in cats.items()])
+        .groupBy("keyword", *texts)
+        .agg(F.min("_order").alias("_o"))
+        .groupBy("keyword")
+        .agg(F.min_by(F.struct(*texts), F.col("_o")).alias("_t"))
+    )
+    grouped = _keep_cached(lines.groupBy("keyword").agg(*aggs).join(firsts, "keyword", "left"))
     totals = grouped.agg(
         F.sum("_lines").alias("_lines"), *[F.sum(f"_null_{i}").alias(f"_null_{i}") for i in range(len(value_cols))]
     ).first()
     if not totals["_lines"]:
-        grouped.unpersist()
         raise ValueError("no readable export line to consolidate")
     dropped = [
         c for i, c in enumerate(value_cols)
@@ -149,8 +164,12 @@ def consolidate(raw: DataFrame, params: CleanParams | None = None, fill: bool =
         for side, name in BID_SIDES.items():
             if name in dropped:
                 derived.add(f"top_of_page_bid_{side}_{params.suffix}")
-    keep = [c for c in grouped.columns if not c.startswith("_") and c not in derived]
-    table = order_consolidated(grouped.where(F.col("keyword").isNotNull()).select(*keep))
+    keep = [c for c in grouped.columns if not c.startswith("_") and c not in derived and c != "keyword"]
+    table = order_consolidated(
+        grouped.where(F.col("keyword").isNotNull()).select(
+            "keyword", *keep, *[F.col(f"_t.{c}").alias(c) for c in texts if c not in derived]
+        )
+    )
     if not fill:
         return Consolidation(table, dropped, {}, table)
     fill_cols = double_columns(table)
@@ -160,17 +179,12 @@ def consolidate(raw: DataFrame, params: CleanParams | None = None, fill: bool =
     return Consolidation(filled, dropped, used, table)
 
 
-_CACHED: list[DataFrame] = []
-
-
-def _keep_cached(df: DataFrame, keep: int = 2) -> DataFrame:
-    """Persist a grouped table that several jobs read, releasing the oldest
-    ones; a released table is recomputed from its plan if read again."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _CACHED.append(df)
-    while len(_CACHED) > keep:
-        _CACHED.pop(0).unpersist()
-    return df
+def _keep_cached(df: DataFrame) -> DataFrame:
+    """Persist the grouped keyword table, which the null-share totals, the
+    medians and the final projection all read. Spark shares one cache entry
+    between identical plans, so consolidating the same input again in the
+    session reuses it."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:

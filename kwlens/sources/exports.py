@@ -184,8 +184,10 @@ def ingest_lines(exports: DataFrame, lines: DataFrame) -> DataFrame:
     become null so that means and medians skip them.
 
     Plan: the kept-file list joins the lines (broadcast by the adaptive planner
-    when small); repeated deliveries are removed with one shuffle on the line
-    key, which spreads evenly whatever the keyword distribution.
+    when small); repeated deliveries, which are exact copies, are removed by a
+    hash aggregate over the whole line (codegen, map-side partial
+    aggregation). Its shuffle hashes every column of the line, so it spreads
+    evenly whatever the keyword distribution.
     """
     kept = kept_exports(exports)
     values = line_value_columns(lines)
@@ -199,4 +201,4 @@ def ingest_lines(exports: DataFrame, lines: DataFrame) -> DataFrame:
         else:
             typed.append(F.col(field.name))
     joined = lines.join(kept, "export_id").select("export_id", "line_no", "file_pos", "marca", *typed)
-    return joined.dropDuplicates(["export_id", "line_no"])
+    return joined.distinct()
