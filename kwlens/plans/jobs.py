@@ -330,3 +330,43 @@ def text_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
+
+
+# --- text export, approximate counts, streams ---------------------------------
+
+
+def csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the consolidated table as comma-separated UTF-8 text with a header
+    and return the file read back with every column as text."""
+    from kwlens.sources.text_files import read_text_table, write_text_table
+
+    table = consolidated(spark, base_dir)
+    path = f"{_out(spark, out_dir, 'csv_export')}/consolidated_csv"
+    write_text_table(table, path)
+    return read_text_table(spark, path)
+
+
+def keyword_count_estimate(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Exact line count and approximate distinct keywords per brand key
+    (HyperLogLog++ with relative standard deviation ``rsd``)."""
+    raw = raw_lines(spark, base_dir)
+    return raw.groupBy("marca").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.approx_count_distinct("keyword", rsd).cast("long").alias("n_keywords_approx"),
+    )
+
+
+def stream_consolidation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running per-keyword means of the line stream, merged into a result table."""
+    from kwlens.streaming.lines import consolidate_stream
+
+    out = _out(spark, out_dir, "stream_consolidate")
+    return consolidate_stream(spark, base_dir, f"{out}/result", f"{out}/checkpoint")
+
+
+def line_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the line stream into a line table keyed by (export_id, line_no)."""
+    from kwlens.streaming.lines import upsert_stream
+
+    out = _out(spark, out_dir, "line_upsert")
+    return upsert_stream(spark, base_dir, f"{out}/lines", f"{out}/checkpoint")
