@@ -68,6 +68,25 @@ def clean_categories(df: DataFrame, columns: Sequence[str] = ("competition",), n
     return df.withColumns({c: clean_label(c, null_as) for c in present})
 
 
+def mark_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast the given columns to text and flag them as categorical in the
+    column metadata; values are unchanged. Absent columns are skipped."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns(
+        {c: F.col(c).cast("string").alias(c, metadata={"categorical": True}) for c in present}
+    )
+
+
+def column_mode(df: DataFrame, column: str, group: Sequence[str] = ()) -> DataFrame:
+    """Most frequent non-null value of a column (smallest on a tie), overall or
+    per group; null when a group has no value. Counts per (group, value) are
+    reduced map-side first, so a hot group never gathers its rows in one task.
+    Columns: group..., mode."""
+    counts = df.groupBy(*group, column).agg(F.count(F.lit(1)).alias("_cnt"))
+    best = F.min(F.when(F.col(column).isNotNull(), F.struct((-F.col("_cnt")).alias("c"), F.col(column).alias("v"))))
+    return counts.groupBy(*group).agg(best["v"].alias("mode"))
+
+
 def convert_currency(df: DataFrame, rate: float, suffix: str, columns: dict[str, str] = BID_COLUMNS) -> DataFrame:
     """Add ``top_of_page_bid_<side>_<suffix>`` = bid / rate; originals are kept.
 
@@ -106,8 +125,9 @@ def consolidate_keywords(
     each categorical column on the group's first line in ``order``.
 
     The key is grouped exactly as written. Other text columns are dropped.
-    Plan: one hash aggregate with partial (map-side) aggregation, so a head
-    keyword holding a large share of the lines is reduced before the shuffle.
+    This is the direct form: ``min_by`` over text values needs a sort-based
+    aggregate. The consolidation job (``kwlens.plans.consolidate``) splits the
+    work so the wide part runs as a hash aggregate.
     """
     if key not in df.columns:
         raise ValueError(f"no '{key}' column to consolidate on")
@@ -123,7 +143,8 @@ def median_fill_values(df: DataFrame, columns: Sequence[str] | None = None) -> D
     """Exact median and null count of each numeric column.
 
     Columns: column_name, median, n_filled. The median is null for an all-null
-    column. Medians use the distributed rank table, not a single-task sort.
+    column. Medians come from ``column_quantiles`` (exact, no single-task sort
+    of a large column).
     """
     columns = list(columns) if columns is not None else double_columns(df)
     spark = df.sparkSession

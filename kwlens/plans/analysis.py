@@ -25,6 +25,7 @@ from kwlens.operators.cluster import (
     calinski_harabasz,
     cluster_profile,
     covariance_matrix,
+    elbow_sweep,
     explained_variance,
     fit_kmeans,
     lloyd,
@@ -66,6 +67,9 @@ CORE_METRICS = (
     "three_month_change_proportion",
     "yoy_change_proportion",
 )
+# Largest partition whose quality report uses the exact (all pairs)
+# silhouette; larger ones report the sampled estimate (10,000 rows against all).
+EXACT_SILHOUETTE_ROWS = 20_000
 # Text columns of the consolidated table.
 TEXT_COLUMNS = ("keyword", "marca", "competition")
 
@@ -312,8 +316,9 @@ def keyword_segments(spark: SparkSession, base_dir: str, k: int = 4, n_init: int
     """k-means segments of the standardised core metrics.
 
     Writes the labelled table and the cluster profile, and reports silhouette,
-    band and Calinski-Harabasz of the fitted labels. Returns the labelled
-    consolidated table.
+    band and Calinski-Harabasz of the fitted labels (the silhouette is exact
+    up to ``EXACT_SILHOUETTE_ROWS`` keywords and a sampled estimate above).
+    Returns the labelled consolidated table.
     """
     df = _table(spark, base_dir)
     metrics = _metrics(df)
@@ -325,12 +330,17 @@ def keyword_segments(spark: SparkSession, base_dir: str, k: int = 4, n_init: int
     labelled.drop(*zcols.values()).write.mode("overwrite").parquet(f"{out}/labelled")
     result = spark.read.parquet(f"{out}/labelled")
     cluster_profile(result, "cluster", double_columns(result, exclude=("cluster",))).write.mode("overwrite").parquet(f"{out}/profile")
-    scored = labelled.select("cluster", *zcols.values())
+    scored = labelled.select("keyword", "cluster", *zcols.values())
     n, kk, ch = calinski_harabasz(scored, list(zcols.values()), "cluster")
-    _, _, sil = silhouette_exact(scored, list(zcols.values()), "cluster")
+    if n <= EXACT_SILHOUETTE_ROWS:
+        _, _, sil = silhouette_exact(scored, list(zcols.values()), "cluster")
+        method = "exact"
+    else:
+        _, sil = silhouette_sampled(scored, list(zcols.values()), "cluster", "keyword")
+        method = "sampled"
     spark.createDataFrame(
-        [(n, kk, sil, quality_band(sil), ch)],
-        "n_rows bigint, n_clusters int, silhouette double, band string, calinski_harabasz double",
+        [(n, kk, sil, quality_band(sil), method, ch)],
+        "n_rows bigint, n_clusters int, silhouette double, band string, silhouette_method string, calinski_harabasz double",
     ).write.mode("overwrite").parquet(f"{out}/quality")
     z.unpersist()
     return result
@@ -358,6 +368,15 @@ def keyword_segments_pca(spark: SparkSession, base_dir: str, k: int = 4, n_init:
     return spark.read.parquet(f"{out}/labelled")
 
 
+def kmeans_elbow(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 10, n_init: int = 3) -> DataFrame:
+    """Inertia of k-means on the standardised core metrics for each k in a range."""
+    df = _table(spark, base_dir)
+    metrics = _metrics(df)
+    z, _ = standardize(df, metrics)
+    rows = elbow_sweep(z.select(*metrics), metrics, k_min, k_max, n_init)
+    return spark.createDataFrame(rows, "k int, inertia double")
+
+
 def kmeans_from_fixed_start(spark: SparkSession, base_dir: str, k: int = 4, max_steps: int = 300) -> DataFrame:
     """Reproducible k-means: Lloyd steps from the first k distinct standardised
     vectors in keyword order. Each row gets its start index, its distance to

@@ -128,3 +128,131 @@ sc AS (SELECT keyword,
 SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, keyword) AS INTEGER) AS rank, keyword, score
 FROM sc ORDER BY rank LIMIT 5
 """
+
+_KEPT = f"({KEPT_LINES_SQL})"
+_CLEAN = f"({CONSOLIDATED_SQL})"
+
+# Percent-change texts of every kept line as proportions.
+LINE_PROPORTIONS_SQL = f"""
+SELECT export_id, line_no, {_proportion('three_month_change')} AS three_month_change_proportion,
+       {_proportion('yoy_change')} AS yoy_change_proportion
+FROM {_KEPT}
+"""
+
+# Cleaned competition label of every kept line.
+LINE_COMPETITION_SQL = f"""
+SELECT export_id, line_no, lower({_strip("coalesce(competition, 'nan')")}) AS competition_clean FROM {_KEPT}
+"""
+
+# Bids of every kept line divided by the exchange rate 4000.
+LINE_BIDS_USD_SQL = f"""
+SELECT export_id, line_no, top_of_page_bid_low_range / 4000 AS top_of_page_bid_low_usd,
+       top_of_page_bid_high_range / 4000 AS top_of_page_bid_high_usd
+FROM {_KEPT}
+"""
+
+# Most frequent monthly searches per raw keyword, smallest on a tie.
+KEYWORD_SEARCH_MODE_SQL = f"""
+WITH c AS (SELECT keyword, avg_monthly_searches AS v, count(*) AS n FROM {_KEPT}
+           WHERE keyword IS NOT NULL GROUP BY 1, 2)
+SELECT keyword, arg_min(v, (-n, v)) FILTER (WHERE v IS NOT NULL) AS mode_searches FROM c GROUP BY keyword
+"""
+
+# Frequency of every value of the text columns of the consolidated table.
+TEXT_FREQUENCIES_SQL = f"""
+WITH c AS {_CLEAN}
+SELECT 'keyword' AS column_name, keyword AS value, count(*) AS frequency FROM c GROUP BY 2
+UNION ALL SELECT 'marca', marca, count(*) FROM c WHERE marca IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'competition', competition, count(*) FROM c WHERE competition IS NOT NULL GROUP BY 2
+"""
+
+# Count, distinct count, top value and its frequency of each text column.
+CATEGORICAL_SUMMARY_SQL = f"""
+WITH c AS {_CLEAN},
+f AS ({TEXT_FREQUENCIES_SQL.replace(f"WITH c AS {_CLEAN}", "")})
+SELECT column_name, CAST(sum(frequency) AS BIGINT) AS count, count(*) AS n_unique,
+       arg_min(value, (-frequency, value)) AS top, max(frequency) AS freq
+FROM f GROUP BY column_name
+"""
+
+# Number of consolidated keywords sharing each keyword's brand.
+MARCA_FREQUENCY_SQL = f"""
+WITH c AS {_CLEAN}
+SELECT keyword, CASE WHEN marca IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY marca) END AS marca_freq_enc FROM c
+"""
+
+# User ordinal code of each keyword's competition level (0 when unmapped).
+COMPETITION_CODES_SQL = f"""
+WITH c AS {_CLEAN},
+o AS (SELECT DISTINCT value, code FROM ordinal_codes WHERE column_name = 'competition')
+SELECT c.keyword, CASE WHEN c.competition IS NULL THEN NULL ELSE CAST(coalesce(o.code, 0) AS BIGINT) END AS competition_num
+FROM c LEFT JOIN o ON o.value = c.competition
+"""
+
+# Keywords per ordinal competition code.
+ORDINAL_COUNTS_SQL = f"""
+SELECT competition_num, count(*) AS n_keywords FROM ({COMPETITION_CODES_SQL})
+WHERE competition_num IS NOT NULL GROUP BY 1
+"""
+
+# Converted high bid minus converted low bid per keyword.
+BID_SPREAD_SQL = f"""
+SELECT keyword, top_of_page_bid_high_usd - top_of_page_bid_low_usd AS bid_spread FROM {_CLEAN}
+"""
+
+_CORE = (
+    "avg_monthly_searches",
+    "competition_indexed_value",
+    "top_of_page_bid_low_usd",
+    "top_of_page_bid_high_usd",
+    "three_month_change_proportion",
+    "yoy_change_proportion",
+)
+
+# Pearson correlation of every ordered pair of core metrics.
+PEARSON_SQL = (
+    f"WITH c AS {_CLEAN} "
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS x, '{b}' AS y, "
+        + (
+            f"CASE WHEN count({a}) >= 2 AND stddev_pop({a}) > 0 THEN 1.0 END"
+            if a == b
+            else f"CASE WHEN regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
+            f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END"
+        )
+        + " AS corr FROM c"
+        for a in _CORE
+        for b in _CORE
+    )
+)
+
+# Length in code points and whitespace-separated word count of every keyword.
+KEYWORD_TEXT_SQL = f"""
+SELECT keyword, CAST(length(keyword) AS INTEGER) AS keyword_length,
+       CAST(len(regexp_extract_all(keyword, '[^\\s\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+')) AS INTEGER) AS keyword_words
+FROM {_CLEAN}
+"""
+
+# One-hot competition flags per keyword, long form.
+COMPETITION_ONE_HOT_SQL = f"""
+WITH c AS {_CLEAN}, v AS (SELECT DISTINCT competition AS value FROM c WHERE competition IS NOT NULL)
+SELECT c.keyword, 'competition_' || v.value AS indicator, coalesce(c.competition = v.value, false) AS flag
+FROM c, v
+"""
+
+# First header of each export matching 'Keyword' after strip and lower-case.
+KEYWORD_COLUMN_SQL = f"""
+WITH h AS (SELECT export_id, unnest(raw_headers) AS raw_header, generate_subscripts(raw_headers, 1) AS pos FROM keyword_exports),
+m AS (SELECT export_id, arg_min(raw_header, pos) AS matched, CAST(min(pos) AS INTEGER) AS position
+      FROM h WHERE lower({_strip('raw_header')}) = 'keyword' GROUP BY 1)
+SELECT e.export_id, m.matched, m.position FROM keyword_exports e LEFT JOIN m USING (export_id)
+"""
+
+# Unioned schema of the kept exports.
+HEADER_UNION_SQL = f"""
+WITH k AS (SELECT * FROM ({BRAND_KEY_SQL}) WHERE NOT superseded), h AS ({HEADER_NORMALIZE_SQL})
+SELECT normalized, count(DISTINCT h.export_id) AS n_files,
+       arg_min(k.file_pos, (k.file_pos, h.position)) AS first_file_pos,
+       arg_min(h.position, (k.file_pos, h.position)) AS first_position
+FROM h JOIN k USING (export_id) GROUP BY normalized
+"""
