@@ -54,7 +54,7 @@ from kwlens.operators.explore import (
     zero_shares,
 )
 from kwlens.plans.consolidate import consolidated
-from kwlens.session import new_output_dir
+from kwlens.session import new_output_dir, work_dir
 
 log = logging.getLogger("kwlens")
 
@@ -384,7 +384,8 @@ def kmeans_from_fixed_start(spark: SparkSession, base_dir: str, k: int = 4, max_
     df = _table(spark, base_dir)
     metrics = _metrics(df)
     z, _ = standardize(df, metrics)
-    z = z.select("keyword", *metrics).persist(StorageLevel.MEMORY_AND_DISK)
+    work_dir(spark)
+    z = z.select("keyword", *metrics).checkpoint()
     starts = (
         z.groupBy(*metrics).agg(F.min("keyword").alias("_first"))
         .orderBy("_first").limit(k).collect()
