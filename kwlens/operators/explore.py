@@ -302,16 +302,19 @@ def histogram(
         .groupBy(*ids, "_e.metric", "_e.bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    frame_rows = []
-    group_values = list(groups) if group else [None]
+    bins_of = []
     for c in present:
         start, width = edges[c]
-        for g in group_values:
-            for i in range(1, nb[c] + 1):
-                base = (c, i, start + (i - 1) * width, start + i * width)
-                frame_rows.append(base + ((g,) if group else ()))
-    gtype = f", {group} {df.schema[group].dataType.simpleString()}" if group else ""
-    frame = spark.createDataFrame(frame_rows, f"metric string, bin int, lo double, hi double{gtype}")
+        for i in range(1, nb[c] + 1):
+            bins_of.append(F.struct(F.lit(c).alias("metric"), F.lit(i).alias("bin"),
+                                    F.lit(start + (i - 1) * width).alias("lo"), F.lit(start + i * width).alias("hi")))
+    if group:
+        # Every (group value, bin) pair: each distinct group value expands into
+        # the bounded list of bins, in Spark rather than on the driver.
+        keys = src.select(group).distinct() if groups is None else spark.createDataFrame([(g,) for g in groups], f"{group} {df.schema[group].dataType.simpleString()}")
+    else:
+        keys = spark.range(1).select()
+    frame = keys.select(*ids, F.explode(F.array(*bins_of)).alias("_b")).select(*ids, "_b.*")
     out = frame.join(counts, ["metric", *ids, "bin"], "left").select(
         "metric", *ids, "bin", "lo", "hi", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
     )

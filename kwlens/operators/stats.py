@@ -82,17 +82,19 @@ def range_slices(long_df: DataFrame, series: Sequence[str], value: str) -> Colum
 def _sampled_splits(present: DataFrame, series: list, value: str, n_slices: int) -> list[dict]:
     """Split points of non-numeric values from a bounded random sample.
 
-    About 20 sampled values per slice and series reach the driver; their
-    order (Python code-point order) equals Spark's binary string order.
+    About 4 sampled values per slice and series reach the driver, cut to
+    their first 64 characters (a prefix is as good a split point as the whole
+    value); their order (Python code-point order) equals Spark's binary
+    string order.
     """
     counts = {tuple(r[c] for c in series): r["_n"] for r in present.groupBy(*series).agg(F.count(F.lit(1)).alias("_n")).collect()}
     if not counts:
         return []
-    target = 20 * n_slices
+    target = 4 * n_slices
     fraction = min(1.0, target / max(min(counts.values()), 1))
-    sample = present.sample(fraction=fraction, seed=17).select(*series, value)
+    sample = present.sample(fraction=fraction, seed=17).select(*series, F.substring(F.col(value), 1, 64).alias(value))
     per_series: dict[tuple, list] = {}
-    for r in sample.limit(target * len(counts) * 4).collect():
+    for r in sample.limit(target * len(counts) * 2).collect():
         per_series.setdefault(tuple(r[c] for c in series), []).append(r[value])
     out = []
     for key, vals in per_series.items():

@@ -266,8 +266,7 @@ def cluster_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     metrics = _metrics(df)
     mom = moments(df, metrics)
     bounds = {c: (mom[c]["min"], mom[c]["max"]) for c in metrics}
-    clusters = sorted(r[0] for r in df.select("cluster").distinct().collect())
-    h = histogram(df, metrics, histogram_bin_counts(metrics), group="cluster", groups=clusters, bounds=bounds)
+    h = histogram(df, metrics, histogram_bin_counts(metrics), group="cluster", bounds=bounds)
     return h.select("metric", "cluster", "bin", "count")
 
 

@@ -187,10 +187,11 @@ def _keep_cached(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw line table of the kept exports under ``base_dir``."""
+def raw_lines(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Raw line table of the kept exports under ``base_dir`` (optionally only
+    the given value columns, which keeps the scan and the shuffle narrow)."""
     exports, lines = load_exports(spark, base_dir)
-    return ingest_lines(exports, lines)
+    return ingest_lines(exports, lines, columns)
 
 
 def consolidated(spark: SparkSession, base_dir: str, params: CleanParams | None = None, fill: bool = True) -> DataFrame:

@@ -131,7 +131,7 @@ def sparse_columns_report(spark: SparkSession, base_dir: str, threshold: float =
 
 def line_proportions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percent-change texts of every kept line as proportions."""
-    raw = raw_lines(spark, base_dir)
+    raw = raw_lines(spark, base_dir, ["three_month_change", "yoy_change"])
     return raw.select(
         "export_id",
         "line_no",
@@ -142,13 +142,13 @@ def line_proportions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_competition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned competition label of every kept line."""
-    raw = raw_lines(spark, base_dir)
+    raw = raw_lines(spark, base_dir, ["competition"])
     return raw.select("export_id", "line_no", clean_label("competition").alias("competition_clean"))
 
 
 def line_bids_converted(spark: SparkSession, base_dir: str, rate: float = 4000.0, suffix: str = "usd") -> DataFrame:
     """Top-of-page bids of every kept line divided by one exchange rate."""
-    raw = raw_lines(spark, base_dir)
+    raw = raw_lines(spark, base_dir, ["top_of_page_bid_low_range", "top_of_page_bid_high_range"])
     return raw.select(
         "export_id",
         "line_no",
@@ -163,7 +163,7 @@ def keyword_search_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     Two aggregations: counts per (keyword, value), then the best pair per
     keyword, so a head keyword is reduced map-side before any shuffle.
     """
-    raw = raw_lines(spark, base_dir).where(F.col("keyword").isNotNull())
+    raw = raw_lines(spark, base_dir, ["keyword", "avg_monthly_searches"]).where(F.col("keyword").isNotNull())
     counts = raw.groupBy("keyword", "avg_monthly_searches").agg(F.count(F.lit(1)).alias("cnt"))
     present = F.col("avg_monthly_searches").isNotNull()
     rank_key = F.when(present, F.struct((-F.col("cnt")).alias("c"), F.col("avg_monthly_searches").alias("v")))
@@ -349,7 +349,7 @@ def csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
 def keyword_count_estimate(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact line count and approximate distinct keywords per brand key
     (HyperLogLog++ with relative standard deviation ``rsd``)."""
-    raw = raw_lines(spark, base_dir)
+    raw = raw_lines(spark, base_dir, ["keyword"])
     return raw.groupBy("marca").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.approx_count_distinct("keyword", rsd).cast("long").alias("n_keywords_approx"),

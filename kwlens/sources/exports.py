@@ -175,7 +175,7 @@ def stringify_lists(exports: DataFrame) -> DataFrame:
     return exports.select(*cols)
 
 
-def ingest_lines(exports: DataFrame, lines: DataFrame) -> DataFrame:
+def ingest_lines(exports: DataFrame, lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Raw line table of the kept exports.
 
     One row per distinct (export_id, line_no) of kept files, tagged with the
@@ -187,10 +187,11 @@ def ingest_lines(exports: DataFrame, lines: DataFrame) -> DataFrame:
     when small); repeated deliveries, which are exact copies, are removed by a
     hash aggregate over the whole line (codegen, map-side partial
     aggregation). Its shuffle hashes every column of the line, so it spreads
-    evenly whatever the keyword distribution.
+    evenly whatever the keyword distribution. With ``columns``, only those
+    value columns are read and de-duplicated (copies agree on every column).
     """
     kept = kept_exports(exports)
-    values = line_value_columns(lines)
+    values = [c for c in line_value_columns(lines) if columns is None or c in columns]
     typed = []
     for field in lines.schema.fields:
         if field.name not in values:
