@@ -25,21 +25,30 @@ def classify_columns(df: DataFrame, threshold: float = 0.1, force_text: Sequence
 
     A text column is categorical when distinct non-null values / max(rows, 1)
     is strictly below ``threshold``; ``force_text`` columns are always text.
-    Boolean columns get no role. One aggregate computes every count.
+    Boolean columns get no role. Distinct counts come from one grouped count
+    over (column, value) pairs, which shuffles each distinct pair once instead
+    of expanding the rows once per column.
     Columns: column_name, role, n_distinct.
     """
     fields = [f for f in df.schema.fields if not isinstance(f.dataType, BooleanType)]
+    nums = [f.name for f in fields if isinstance(f.dataType, NumericType)]
     texts = [f.name for f in fields if isinstance(f.dataType, StringType)]
-    stats = df.agg(
-        F.count(F.lit(1)).alias("_n"), *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(texts)]
-    ).first() if texts else None
+    n_rows = df.count()
+    distinct = {}
+    for cols, cast in ((nums, "double"), (texts, "string")):
+        if not cols:
+            continue
+        long_df = df.select(*[F.col(c).cast(cast).alias(c) for c in cols]).unpivot([], cols, "column_name", "value")
+        pairs = long_df.where(F.col("value").isNotNull()).select("column_name", "value").distinct()
+        for r in pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect():
+            distinct[r["column_name"]] = int(r["n"])
     rows = []
     for f in fields:
+        nd = distinct.get(f.name, 0)
         if isinstance(f.dataType, NumericType):
-            rows.append((f.name, "numeric", None))
+            rows.append((f.name, "numeric", nd))
         elif isinstance(f.dataType, StringType):
-            nd = int(stats[f"_d{texts.index(f.name)}"])
-            ratio = nd / max(int(stats["_n"]), 1)
+            ratio = nd / max(n_rows, 1)
             role = "text" if f.name in force_text or ratio >= threshold else "categorical"
             rows.append((f.name, role, nd))
     return df.sparkSession.createDataFrame(rows, "column_name string, role string, n_distinct bigint")
