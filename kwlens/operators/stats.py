@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 
+# Largest non-null count of one column for which quantiles use Spark's exact
+# ``percentile`` aggregate, whose buffer holds the column's distinct values in
+# one task; larger columns go through the distributed rank table.
+PERCENTILE_ROWS = 1_000_000
 # Rows of one series that a single running-sum task may handle; larger series
 # are cut into value slices of about this size.
 SLICE_ROWS = 1_000_000
@@ -167,8 +171,16 @@ def exact_quantiles(
 
     Returns a small DataFrame: series..., n, and one column ``q_<i>`` per
     probability in ``probs`` (null when the series has no non-null value).
+    When every series holds at most ``PERCENTILE_ROWS`` values, one grouped
+    exact ``percentile`` aggregate does it; otherwise the rank table.
     """
     series = list(series)
+    present = long_df.where(F.col(value).isNotNull())
+    largest = present.groupBy(*series).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is not None and largest <= PERCENTILE_ROWS:
+        pct = F.percentile(F.col(value).cast("double"), [float(q) for q in probs])
+        agg = present.groupBy(*series).agg(F.count(F.lit(1)).alias("n"), pct.alias("_p"))
+        return agg.select(*series, "n", *[F.col("_p")[i].alias(f"q_{i}") for i in range(len(probs))])
     r = value_ranks(long_df, series, value)
     last = F.col("n") - 1
     lo_cols, hi_cols = [], []
@@ -196,10 +208,6 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], n
     )
 
 
-# Largest non-null count of one column for which quantiles use Spark's exact
-# ``percentile`` aggregate, whose buffer holds the column's distinct values in
-# one task; larger columns go through the distributed rank table.
-PERCENTILE_ROWS = 1_000_000
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:

@@ -400,3 +400,34 @@ def kmeans_from_fixed_start(spark: SparkSession, base_dir: str, k: int = 4, max_
             sq = d if sq is None else sq + d
         dist = F.when(F.col("cluster") == i, F.sqrt(sq)) if dist is None else dist.when(F.col("cluster") == i, F.sqrt(sq))
     return labelled.select("keyword", "cluster", dist.alias("distance"), F.lit(steps).cast("int").alias("n_steps"))
+
+
+def explore_all(df: DataFrame, metrics=None) -> dict[str, DataFrame]:
+    """Every exploration table of one (cached) consolidated table, by name.
+
+    The summaries are independent; the input is persisted once so they share
+    its scan. Statistics needed to build the plans (bounds, quantiles) run as
+    small jobs when this is called; the returned tables are lazy.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = [c for c in (metrics or CORE_METRICS) if c in df.columns]
+    numeric = double_columns(df)
+    texts = [c for c in TEXT_COLUMNS if c in df.columns]
+    pairs = [(metrics[i], metrics[j]) for i in range(len(metrics)) for j in range(i + 1, len(metrics))]
+    box, outliers = box_stats(df, metrics)
+    return {
+        "preview": preview(df),
+        "schema": schema_report(df),
+        "numeric_summary": numeric_summary(df, numeric),
+        "categorical_summary": categorical_summary(df, texts),
+        "pearson": pearson_matrix(df, metrics),
+        "spearman": spearman_matrix(df, metrics),
+        "box_stats": box,
+        "outliers": outliers,
+        "box_stats_by_competition": box_stats(df, metrics[:3], group="competition")[0],
+        "histograms": histogram(df, metrics, histogram_bin_counts(metrics)),
+        "densities": density_curve(df, metrics, histogram_bin_counts(metrics)),
+        "long_tails": long_tail_flags(df, numeric),
+        "zero_shares": zero_shares(df, numeric),
+        "bivariate": bivariate_bins(df, pairs),
+    }

@@ -105,3 +105,13 @@ def test_tails_zero_shares_and_text(spark):
     t = spark.createDataFrame([("x", "a"), ("y", "b"), ("z", "b"), ("w", None), ("v", "a")], "keyword string, marca string")
     got = {r["column_name"]: tuple(r)[1:] for r in categorical_summary(t, ["keyword", "marca"]).collect()}
     assert got["marca"] == (4, 2, "a", 2) and got["keyword"] == (5, 5, "v", 1)
+
+
+def test_explore_all_builds_every_table(spark, data_dir):
+    from kwlens.plans.analysis import explore_all
+    from kwlens.plans.consolidate import consolidated
+
+    tables = explore_all(consolidated(spark, f"{data_dir}/sf0.001"))
+    counts = {name: df.count() for name, df in tables.items()}
+    assert counts["preview"] == 20 and counts["pearson"] == 36 and counts["spearman"] == 36
+    assert counts["histograms"] == 100 + 5 * 40

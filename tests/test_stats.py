@@ -9,9 +9,10 @@ def brute_ranks(values):
     return pd.Series(values).rank(method="average").to_numpy()
 
 
-@pytest.mark.parametrize("slice_rows", [1_000_000, 7])
-def test_exact_quantiles_match_numpy(spark, slice_rows, monkeypatch):
+@pytest.mark.parametrize("slice_rows,percentile_rows", [(1_000_000, 1_000_000), (1_000_000, 0), (7, 0)])
+def test_exact_quantiles_match_numpy(spark, slice_rows, percentile_rows, monkeypatch):
     monkeypatch.setattr(stats, "SLICE_ROWS", slice_rows)
+    monkeypatch.setattr(stats, "PERCENTILE_ROWS", percentile_rows)
     rng = np.random.default_rng(3)
     a = np.round(rng.lognormal(3, 2, 300), 1)
     b = np.concatenate([np.zeros(200), rng.normal(0, 1, 57)])
