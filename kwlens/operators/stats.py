@@ -210,19 +210,24 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], n
 
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], counts: dict[str, int] | None = None
+) -> dict[str, list]:
     """Exact quantiles of several columns of one table, returned to the driver.
 
     One aggregate counts the non-null values of each column; columns up to
     ``PERCENTILE_ROWS`` values are then done in one ``percentile`` aggregate,
-    larger ones through the rank table. The result is bounded by
-    len(columns) × len(probs) numbers.
+    larger ones through the rank table. Callers that already know the
+    non-null counts pass them as ``counts`` and save that aggregate. The
+    result is bounded by len(columns) × len(probs) numbers.
     """
     columns = list(columns)
     if not columns:
         return {}
-    counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    small = [c for i, c in enumerate(columns) if counts[f"n{i}"] <= PERCENTILE_ROWS]
+    if counts is None:
+        row = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+        counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
+    small = [c for c in columns if counts[c] <= PERCENTILE_ROWS]
     large = [c for c in columns if c not in small]
     out = {c: [None] * len(probs) for c in columns}
     if small:

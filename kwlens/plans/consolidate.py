@@ -148,9 +148,13 @@ def consolidate(raw: DataFrame, params: CleanParams | None = None, fill: bool =
         .agg(F.min_by(F.struct(*texts), F.col("_o")).alias("_t"))
     )
     grouped = _keep_cached(lines.groupBy("keyword").agg(*aggs).join(firsts, "keyword", "left"))
+    keyed = F.col("keyword").isNotNull()
     totals = grouped.agg(
-        F.sum("_lines").alias("_lines"), *[F.sum(f"_null_{i}").alias(f"_null_{i}") for i in range(len(value_cols))]
+        F.sum("_lines").alias("_lines"),
+        *[F.sum(f"_null_{i}").alias(f"_null_{i}") for i in range(len(value_cols))],
+        *[F.count(F.when(keyed, F.col(c))).alias(f"_present_{j}") for j, c in enumerate(nums)],
     ).first()
+    present = {c: int(totals[f"_present_{j}"]) for j, c in enumerate(nums)}
     if not totals["_lines"]:
         raise ValueError("no readable export line to consolidate")
     dropped = [
@@ -173,7 +177,7 @@ def consolidate(raw: DataFrame, params: CleanParams | None = None, fill: bool =
     if not fill:
         return Consolidation(table, dropped, {}, table)
     fill_cols = double_columns(table)
-    med = column_quantiles(table, fill_cols, [0.5])
+    med = column_quantiles(table, fill_cols, [0.5], counts={c: present[c] for c in fill_cols})
     used = {c: med[c][0] for c in fill_cols if med[c][0] is not None}
     filled = table.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in used.items()})
     return Consolidation(filled, dropped, used, table)
