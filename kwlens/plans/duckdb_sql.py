@@ -256,3 +256,48 @@ SELECT normalized, count(DISTINCT h.export_id) AS n_files,
        arg_min(h.position, (k.file_pos, h.position)) AS first_position
 FROM h JOIN k USING (export_id) GROUP BY normalized
 """
+
+# Enriched numeric columns that a weight set may name (the monthly mean and
+# one-hot flags are left out: no weight set of the shared tables names them).
+_SCORABLE = (
+    "avg_monthly_searches", "competition_indexed_value", "top_of_page_bid_low_range",
+    "top_of_page_bid_high_range", "top_of_page_bid_low_usd", "top_of_page_bid_high_usd",
+    "three_month_change_proportion", "yoy_change_proportion", "competition_num",
+    "keyword_length", "keyword_words", "marca_freq_enc",
+)
+
+# Every keyword scored under every valid weight set.
+WEIGHTED_SCORES_SQL = f"""
+WITH c AS {_CLEAN},
+o AS (SELECT DISTINCT value, code FROM ordinal_codes WHERE column_name = 'competition'),
+e AS (SELECT c.*,
+             CASE WHEN c.competition IS NULL THEN NULL ELSE CAST(coalesce(o.code, 0) AS DOUBLE) END AS competition_num,
+             CAST(length(c.keyword) AS DOUBLE) AS keyword_length,
+             CAST(len(regexp_extract_all(c.keyword, '[^\\s\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+')) AS DOUBLE) AS keyword_words,
+             CAST(count(*) OVER (PARTITION BY c.marca) AS DOUBLE) AS marca_freq_enc
+      FROM c LEFT JOIN o ON o.value = c.competition),
+l AS ({" UNION ALL ".join(f"SELECT keyword, '{x}' AS column_name, CAST({x} AS DOUBLE) AS x FROM e" for x in _SCORABLE)}),
+b AS (SELECT column_name, min(x) AS lo, max(x) AS hi FROM l GROUP BY 1),
+s AS (SELECT keyword, column_name, CASE WHEN hi = lo THEN (CASE WHEN x IS NOT NULL THEN 0.0 END) ELSE (x - lo) / (hi - lo) END AS s
+      FROM l JOIN b USING (column_name)),
+w AS (SELECT DISTINCT weight_set_id, score_name, column_name, weight, inverted FROM score_weights),
+v AS (SELECT weight_set_id FROM w GROUP BY 1
+      HAVING bool_and(column_name IN ({", ".join(f"'{x}'" for x in _SCORABLE)}))
+         AND bool_and(weight BETWEEN 1 AND 100) AND abs(sum(weight) - 100) <= 1e-6
+         AND count(DISTINCT score_name) = 1),
+t AS (SELECT s.keyword, w.weight_set_id, min(w.score_name) AS score_name,
+             sum(w.weight / 100.0 * CASE WHEN w.inverted THEN 1 - s.s ELSE s.s END) AS total,
+             count(*) AS n, count(s.s) AS present
+      FROM w JOIN v USING (weight_set_id) JOIN s ON s.column_name = w.column_name
+      GROUP BY 1, 2)
+SELECT keyword, weight_set_id, score_name, CASE WHEN present = n THEN total END AS score FROM t
+"""
+
+# The five best keywords per valid weight set.
+SCORE_TOP5_SQL = f"""
+SELECT weight_set_id, rank, keyword, score FROM (
+  SELECT weight_set_id, CAST(row_number() OVER (PARTITION BY weight_set_id ORDER BY score DESC NULLS LAST, keyword) AS INTEGER) AS rank,
+         keyword, score
+  FROM ({WEIGHTED_SCORES_SQL}))
+WHERE rank <= 5
+"""

@@ -23,6 +23,8 @@ CASES = {
     "one_hot": (jobs.competition_flags, duckdb_sql.COMPETITION_ONE_HOT_SQL, ["keyword", "indicator"]),
     "resolve": (jobs.keyword_column_resolution, duckdb_sql.KEYWORD_COLUMN_SQL, ["export_id"]),
     "union": (jobs.header_union, duckdb_sql.HEADER_UNION_SQL, ["normalized"]),
+    "scores": (jobs.weighted_scores, duckdb_sql.WEIGHTED_SCORES_SQL, ["keyword", "weight_set_id"]),
+    "top5": (jobs.score_top5, duckdb_sql.SCORE_TOP5_SQL, ["weight_set_id", "rank"]),
 }
 
 
