@@ -148,7 +148,8 @@ def leak_spans(text: Column, block: list[tuple[int, str]]) -> Column:
         for texts in batches:
             yield pd.Series([matcher.spans(t) if t else [] for t in texts], dtype=object)
 
-    return search(text)
+    # Else the optimiser may search twice: once to filter, once for the result.
+    return search.asNondeterministic()(text)
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:

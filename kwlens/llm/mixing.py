@@ -135,7 +135,7 @@ def with_copies(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
         )
     )
     # Where some documents of a class get one copy more: those first in hash order, up to a cut.
-    slices = narrow.join(rounded.where("extra > 0"), ["key", "size"]).groupBy("key", "size", "extra", order_slice.alias("slice")).count()
+    slices = narrow.groupBy("key", "size", order_slice.alias("slice")).count().join(rounded.where("extra > 0"), ["key", "size"])
     before = F.sum("count").over(Window.partitionBy("key", "size").orderBy("slice")) - F.col("count")
     last = slices.withColumn("rest", F.col("extra") - before).where("rest between 1 and count").select("key", "size", "slice", "rest")
     rank = F.row_number().over(Window.partitionBy("key", "size", "slice").orderBy("order"))
