@@ -206,18 +206,18 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     return settled(linked.union(pairs.where("sure").select("a", "b")))
 
 
-def with_component(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``component_id``, the smallest id that a document reaches over links.
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
-    A document without links, without words or with a null id is its own component. Rows that
-    share an id are one document. Rows are neither added nor dropped.
+    Of rows that share an id one stays; rows with a null id all stay.
     """
-    found = components(near_duplicate_links(docs, doc_id, text)).select(F.col("node").alias("__node"), F.col("component").alias("__component"))
-    return (
-        docs.join(found, F.col(doc_id) == F.col("__node"), "left")
-        .withColumn("component_id", F.coalesce("__component", F.col(doc_id)))
-        .drop("__node", "__component")
-    )
+    later = components(near_duplicate_links(docs, doc_id, text)).select(F.col("node").alias("__node"))
+    repeated = docs.where(F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("__node")).count().where("count > 1").select("__node")
+    repeated = settled(repeated)
+    same = F.col(doc_id) == F.col("__node")
+    once = docs.join(repeated, same, "left_anti")
+    first = docs.join(repeated, same, "left_semi").dropDuplicates([doc_id])
+    return once.unionByName(first).join(later, same, "left_anti")
 
 
 def shingle_counts(shingle: int):
@@ -231,7 +231,11 @@ def shingle_counts(shingle: int):
 
 
 def near_duplicates(spark, base_dir: str) -> DataFrame:
-    """For every document, its number of shingles and the group of near duplicates it is in."""
+    """For every document, its number of shingles and ``component_id``, the smallest id it reaches over links.
+
+    A document without links, without words or with a null id is its own component; rows that
+    share an id are one document.
+    """
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     found = components(near_duplicate_links(docs)).select(F.col("node").alias("doc_id"), "component")
     sized = docs.select("doc_id", F.encode(ascii_lower(whole("text")), "UTF-8").alias("text")).mapInArrow(

@@ -127,9 +127,11 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     measured = text_measures(docs, text)
     m = F.col("measures")
     base_failed = (m["n_words"] < MIN_WORDS) | (m["n_repeat_words"] > MAX_REPEATED_SHARE * m["n_words"])
-    return (
-        clean_lines(measured.withColumn("base_failed", base_failed), text)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= MAX_LOST_SHARE))
+    # Always true, but not to the optimiser: it would move a filter on ``kept`` below the columns it
+    # needs and then compute these anew for every array element.
+    here = F.monotonically_increasing_id() >= 0
+    return clean_lines(measured.withColumn("base_failed", base_failed), text).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("lost_share") <= MAX_LOST_SHARE) & here
     )
 
 

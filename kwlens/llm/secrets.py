@@ -129,6 +129,23 @@ def path_findings(versions: DataFrame, ledger: DataFrame, rules=RULES, text: str
     )
 
 
+def redacted(found: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``found``, as :func:`path_findings` gives it, with every finding in ``text`` replaced by ``mask``.
+
+    Findings that overlap are replaced together. Column ``findings`` is dropped.
+    """
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+
+    def step(done: Column, span: Column) -> Column:
+        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
+        more = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), more.alias("out"))
+
+    rest = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
+    clean = F.when(F.size("findings") > 0, F.aggregate("findings", start, step, rest)).otherwise(F.col(text))
+    return found.withColumn(text, clean).drop("findings")
+
+
 def document_secrets(spark, base_dir: str) -> DataFrame:
     """Where secrets are in each document: counts by kind and all spans, as ``kind:start:end``."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
