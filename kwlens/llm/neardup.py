@@ -29,9 +29,12 @@ BAND = 100 / PERCENT
 SPARE = 0.35
 BUCKET_BYTES = 1_500_000
 # Up to this size, all pairs of a group are compared.
-SMALL_GROUP = 48
+SMALL_GROUP = 256
 # In larger groups each document is compared with so many neighbours in order of size, and so many leaders.
-NEIGHBOURS = 6
+NEIGHBOURS = 2
+
+# ``shared`` travels in the low bits of a number, and a mark of the whole set above it.
+SHARED_BITS = 12
 
 PACKED = "bucket long, n long, packed binary"
 
@@ -60,13 +63,13 @@ def most_different(band: np.ndarray) -> np.ndarray:
     return (2 * BAND ** (band + 1) * (100 - PERCENT) / (100 + PERCENT)).astype(np.int64)
 
 
-def signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all sets and the number of the set each belongs to.
+def signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all sets, the number of the set each belongs to, and how many a linked set must share.
 
     A set takes part in its own band and in the next. Empty cells say little and are left out, but
     for sets with so many of them that all cells equal to another set's may be empty.
     """
-    out, owners = [], []
+    out, owners, shared = [], [], []
     owner = np.repeat(np.arange(len(sizes)), sizes)
     band_of = np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
     for shift in (0, 1):
@@ -86,11 +89,14 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
         full[filled] = True
         empty = cells - np.bincount(cell_owner[full], minlength=len(sizes))
         use = full | (empty >= cells - differ)[cell_owner]
+        # Linked sets have all but ``differ`` cells equal, and only the empty ones are not sent.
+        least = np.maximum(cells - differ - empty, 1)
         place = (np.arange(len(sketch)) - begins[cell_owner]).astype(np.uint64)
         salt = mixed(place * np.uint64(1_000_003) + band[cell_owner].astype(np.uint64))
         out.append(mixed(sketch ^ salt)[use])
         owners.append(cell_owner[use])
-    return np.concatenate(out), np.concatenate(owners)
+        shared.append(least[cell_owner[use]])
+    return np.concatenate(out), np.concatenate(owners), np.concatenate(shared)
 
 
 def packed_signatures(n_buckets: int, shingle: int):
@@ -113,10 +119,14 @@ def packed_signatures(n_buckets: int, shingle: int):
                     leader[i] = whole_set.setdefault(hashes[ends[i] - sizes[i] : ends[i]].tobytes(), i)
             alone = leader == np.arange(len(doc))
             keep = np.repeat(alone, sizes)
-            signature, owner = signatures(hashes[keep], np.where(alone, sizes, 0))
+            signature, owner, shared = signatures(hashes[keep], np.where(alone, sizes, 0))
             copies = np.flatnonzero(~alone)
             signature = np.concatenate([signature, doc[leader[copies]].view(np.uint64)])
             size = np.concatenate([sizes[owner], np.zeros(len(copies), np.int64)]).astype(np.int32)
+            marks = np.zeros(len(sizes), np.uint64)
+            marks[sizes > 0] = np.bitwise_xor.reduceat(hashes, (ends - sizes)[sizes > 0]) if len(hashes) else 0
+            shared = np.minimum(shared, 2**SHARED_BITS - 1) + ((marks[owner] >> np.uint64(45)).astype(np.int64) << SHARED_BITS)
+            shared = np.concatenate([shared, np.zeros(len(copies), np.int64)]).astype(np.int32)
             bucket = signature % np.uint64(n_buckets)
             bucket[len(owner) :] = doc[copies].view(np.uint64) % np.uint64(n_buckets)
             owner = np.concatenate([doc[owner], doc[copies]])
@@ -125,7 +135,7 @@ def packed_signatures(n_buckets: int, shingle: int):
             out = []
             for lo, hi in zip(edges[:-1], edges[1:]):
                 g = by[lo:hi]
-                raw = signature[g].tobytes() + owner[g].tobytes() + size[g].tobytes()
+                raw = signature[g].tobytes() + owner[g].tobytes() + size[g].tobytes() + shared[g].tobytes()
                 out.append((int(bucket[g[0]]), len(g), pa.compress(raw, codec="zstd", asbytes=True)))
             if out:
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary()))]
@@ -135,31 +145,45 @@ def packed_signatures(n_buckets: int, shingle: int):
 
 
 def candidate_pairs(table: pa.Table) -> pa.Table:
-    """Pairs of documents that share a signature, each once per bucket; ``sure`` for copies found before."""
+    """Pairs of documents that share signatures: how many in this bucket, and how many linked ones share in all.
+
+    Copies found before come with ``shared`` 0.
+    """
     parts = []
     for n, data in zip(table["n"].to_pylist(), table["packed"].to_pylist()):
-        raw = pa.decompress(data, 20 * n, codec="zstd", asbytes=True)
-        parts.append((np.frombuffer(raw, np.uint64, n), np.frombuffer(raw, np.int64, n, 8 * n), np.frombuffer(raw, np.int32, n, 16 * n)))
-    signature, doc, size = (np.concatenate(c) for c in zip(*parts))
+        raw = pa.decompress(data, 24 * n, codec="zstd", asbytes=True)
+        kinds = ((np.uint64, 0), (np.int64, 8), (np.int32, 16), (np.int32, 20))
+        parts.append([np.frombuffer(raw, kind, n, at * n) for kind, at in kinds])
+    signature, doc, size, shared = (np.concatenate(c) for c in zip(*parts))
     copy = size == 0
-    sure = np.stack([signature[copy].view(np.int64), doc[copy]], 1)
-    signature, doc, size = signature[~copy], doc[~copy], size[~copy]
-    order = np.lexsort((doc, size, signature))
-    signature, doc, size = signature[order], doc[order], size[order]
+    out = [(signature[copy].view(np.int64), doc[copy], np.ones(copy.sum(), np.int64), np.zeros(copy.sum(), np.int64))]
+    order = np.flatnonzero(~copy)
+    order = order[np.lexsort((doc[order], shared[order], size[order], signature[order]))]
+    signature, doc, size, mark = signature[order], doc[order], size[order], shared[order]
+    shared = mark & (2**SHARED_BITS - 1)
+    # Copies from different batches: each is compared with the one before it, and the first with all others.
+    again = np.flatnonzero((signature[1:] == signature[:-1]) & (size[1:] == size[:-1]) & (mark[1:] == mark[:-1])) + 1
+    out.append((doc[again - 1], doc[again], np.ones(len(again), np.int64), shared[again].astype(np.int64)))
+    first = np.ones(len(doc), bool)
+    first[again] = False
+    signature, doc, size, shared = signature[first], doc[first], size[first], shared[first]
     begins = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]])) if len(doc) else np.zeros(0, np.int64)
     counts = np.diff(np.append(begins, len(doc)))
     rank = np.arange(len(doc)) - np.repeat(begins, counts)
     of = np.repeat(counts, counts)
-    pairs = [np.zeros((0, 2), np.int64)]
     for step in range(1, min(SMALL_GROUP, int(counts.max(initial=1)))):
         i = np.flatnonzero((rank + step < of) & ((of <= SMALL_GROUP) | (step <= NEIGHBOURS)))
-        i = i[100 * size[i] >= PERCENT * size[i + step]]
-        pairs.append(np.stack([doc[i], doc[i + step]], 1))
-    pairs = np.concatenate(pairs)
-    pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
-    both = np.concatenate([sure, pairs])
-    flags = np.arange(len(both)) < len(sure)
-    return pa.table({"a": both[:, 0], "b": both[:, 1], "sure": flags})
+        i = i[(100 * size[i] >= PERCENT * size[i + step]) & (doc[i] != doc[i + step])]
+        # A large group does not count all its pairs, so those it names are compared in any case.
+        least = np.where(of[i] > SMALL_GROUP, 1, np.maximum(shared[i], shared[i + step]))
+        out.append((np.minimum(doc[i], doc[i + step]), np.maximum(doc[i], doc[i + step]), np.ones(len(i), np.int64), least))
+    a, b, hits, least = (np.concatenate(c) for c in zip(*out))
+    if len(a):
+        order = np.lexsort((b, a))
+        a, b, hits, least = a[order], b[order], hits[order], least[order]
+        at = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+        a, b, hits, least = a[at], b[at], np.add.reduceat(hits, at), np.minimum.reduceat(least, at)
+    return pa.table({"a": a, "b": b, "hits": hits, "shared": least})
 
 
 def similar(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,16 +218,17 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     pairs = settled(
         keyed.mapInArrow(packed_signatures(1 + total // BUCKET_BYTES, shingle), PACKED)
         .groupBy("bucket")
-        .applyInArrow(candidate_pairs, "a long, b long, sure boolean")
+        .applyInArrow(candidate_pairs, "a long, b long, hits long, shared long")
         .groupBy("a", "b")
-        .agg(F.max("sure").alias("sure"))
+        .agg(F.sum("hits").alias("hits"), F.min("shared").alias("shared"))
+        .where("hits >= shared and a <> b")
     )
-    open_pairs = pairs.where("not sure").select("a", "b")
+    open_pairs = pairs.where("shared > 0").select("a", "b")
     needed = open_pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     sets = settled(keyed.join(needed, "doc", "left_semi").mapInArrow(as_sets(shingle), "doc long, set binary"))
     side = lambda name: sets.select(F.col("doc").alias(name), F.col("set").alias(f"set_{name}"))
     linked = open_pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(similar, "a long, b long")
-    return settled(linked.union(pairs.where("sure").select("a", "b")))
+    return settled(linked.union(pairs.where("shared = 0").select("a", "b")))
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
