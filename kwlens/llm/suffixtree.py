@@ -22,7 +22,7 @@ END = np.uint64(0xE0D)
 # Added to every count at the root.
 ADDED = 0.1
 # Tree nodes need this share of all tokens, so there are at most 1 / SHARE of each length, whatever the corpus.
-SHARE = 2e-6
+SHARE = 1e-5
 # A context is kept if it saves this many nats over the shorter one on the training text.
 MIN_GAIN = 10.0
 # Weight of the shorter context, in observations.
@@ -68,20 +68,23 @@ def word_counts(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(["word"], words, n=n)
 
 
-def gram_counts(frequent: np.ndarray):
-    """A function that counts two and three tokens in a row, all of them frequent; ``a`` is 0 for pairs."""
+def gram_counts(frequent: np.ndarray, length: int):
+    """A function that counts runs of two or three tokens (``a`` is 0 for two) whose shorter runs are ``frequent``.
+
+    A run is no more frequent than the runs within it, so no frequent run is missed.
+    """
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, counts in batches(rows_of(tables), 0):
             t, text = tokens(data, counts)
-            known = looked_up(frequent, np.ones(len(frequent)), t) > 0
-            pair = np.flatnonzero(known[1:] & known[:-1] & (text[1:] == text[:-1])) + 1
-            triple = pair[pair > 1]
-            triple = triple[known[triple - 2] & (text[triple - 2] == text[triple])]
-            for a, i in ((np.zeros(len(pair), np.uint64), pair), (t[triple - 2], triple)):
-                key = joined(a, t[i - 1], t[i])
-                _, at, n = np.unique(key, return_index=True, return_counts=True)
-                yield counted(["a", "b", "c"], a[at], t[i - 1][at], t[i][at], n=n)
+            i = np.arange(length - 1, len(t))
+            i = i[text[i - length + 1] == text[i]]
+            inner = t if length == 2 else joined(np.concatenate([t[:1], t[:-1]]), t)
+            known = looked_up(frequent, np.ones(len(frequent)), inner) > 0
+            i = i[known[i] & known[i - 1]]
+            a = t[i - 2] if length == 3 else np.zeros(len(i), np.uint64)
+            _, at, n = np.unique(joined(a, t[i - 1], t[i]), return_index=True, return_counts=True)
+            yield counted(["a", "b", "c"], a[at], t[i - 1][at], t[i][at], n=n)
 
     return run
 
@@ -199,14 +202,18 @@ def grow_tree(texts: DataFrame) -> tuple[Tree, DataFrame]:
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float)
     order = np.argsort(words)
     words, n = words[order], n[order]
-    grams = (
-        texts.mapInArrow(gram_counts(words), "a long, b long, c long, n long")
-        .groupBy("a", "b", "c")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= max(2.0, least))
-        .toArrow()
-    )
-    columns = {k: grams[k].to_numpy().view(np.uint64) for k in "abc"} | {"n": grams["n"].to_numpy()}
+    frequent, grams = words, []
+    for length in (2, 3):
+        grams.append(
+            texts.mapInArrow(gram_counts(frequent, length), "a long, b long, c long, n long")
+            .groupBy("a", "b", "c")
+            .agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= max(2.0, least))
+            .toArrow()
+        )
+        frequent = np.sort(joined(*(grams[0][k].to_numpy().view(np.uint64) for k in "bc")))
+    columns = {k: np.concatenate([g[k].to_numpy() for g in grams]) for k in "abcn"}
+    columns |= {k: columns[k].view(np.uint64) for k in "abc"}
     return Tree(words, n, columns, total, vocabulary), counts
 
 
