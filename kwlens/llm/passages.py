@@ -20,9 +20,11 @@ from kwlens.llm.batches import WordRuns, batches
 from kwlens.llm.text import whole
 
 WINDOW = 13
-MINIMISER = 4
+MINIMISER = 3
 # Bytes of text whose windows share a bucket, on average.
 BUCKET_BYTES = 1_500_000
+# Higher levels trade processor time for less data to shuffle.
+LEVEL = 6
 
 PACKED = "bucket long, size long, packed binary"
 GONE = "doc long, version int, first int, last int"
@@ -33,7 +35,7 @@ FIELDS = (("doc", np.int64), ("version", np.uint16), ("at", np.int32), ("size",
 def packed(fields: list[np.ndarray], text: bytes) -> tuple[int, bytes]:
     """Columns and text as one compressed binary, with its size when unpacked."""
     raw = np.int64(len(fields[0])).tobytes() + b"".join(a.astype(t).tobytes() for a, (_, t) in zip(fields, FIELDS)) + text
-    return len(raw), pa.compress(raw, codec="zstd", asbytes=True)
+    return len(raw), pa.Codec("zstd", compression_level=LEVEL).compress(raw, asbytes=True)
 
 
 def unpacked(size: int, data: bytes) -> tuple[list[np.ndarray], bytes]:
