@@ -112,7 +112,7 @@ class Tree:
             seen_by = np.maximum(seen_by, kept_n)
             # Words not listed cost something too: their share shrinks or grows as a whole.
             rest = seen_by - kept_n
-            gain += rest * np.log((rest + PRIOR) / (seen_by + PRIOR))
+            gain = gain + rest * np.log((rest + PRIOR) / (seen_by + PRIOR))
             good = gain >= MIN_GAIN
             key = joined(context, c)
             order = np.argsort(key)
