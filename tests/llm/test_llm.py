@@ -53,7 +53,7 @@ def test_secret_spans_and_ledger(spark):
 
 
 def test_quality(spark, table):
-    good = "Line %d has its own words a%d b%d c%d d%d e%d in it.\n"
+    good = "Here a%d b%d c%d d%d e%d f%d end.\n"
     rows = [(1, "".join(good % ((i,) * 6) for i in range(9))), (2, "menu | home | about | shop\n" * 20), (3, None), (4, "same words again " * 40)]
     kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string")).where("kept").collect()}
     assert kept == {1: True}
