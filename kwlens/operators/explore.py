@@ -131,8 +131,15 @@ def schema_report(df: DataFrame) -> DataFrame:
 # --- correlations ------------------------------------------------------------
 
 
+def _varies(x, y):
+    """Whether x takes two values where y is present; merged variances of a constant may miss 0."""
+    seen = F.when(y.isNotNull(), x)
+    return F.min(seen) < F.max(seen)
+
+
 def _pair_corr(x, y):
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    corr = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(_varies(x, y) & _varies(y, x), corr)
 
 
 def _matrix(spark, names, values) -> DataFrame:
@@ -196,10 +203,10 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str], key: str = "keyword")
     ).first()
     values = {k: clean_float(row[f"c{k[0]}_{k[1]}"]) for k in pair_series}
     # Diagonal: 1 when the column has at least two values and is not constant.
-    diag = df.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(f"d{i}") for i, c in enumerate(columns)],
+    diag = df.agg(*[(F.min(c) < F.max(c)).alias(f"d{i}") for i, c in enumerate(columns)],
                   *[F.count(F.col(c)).alias(f"k{i}") for i, c in enumerate(columns)]).first()
     for i in range(len(columns)):
-        ok = diag[f"k{i}"] >= 2 and clean_float(diag[f"d{i}"]) not in (None, 0.0)
+        ok = diag[f"k{i}"] >= 2 and bool(diag[f"d{i}"])
         values[(i, i)] = 1.0 if ok else None
     return _matrix(df.sparkSession, columns, values)
 
@@ -336,7 +343,7 @@ def density_curve(df: DataFrame, columns: Sequence[str], bins: dict[str, int] |
     params = {}
     for c in columns:
         m = mom[c]
-        if m["count"] < 2 or not m["std"]:
+        if m["count"] < 2 or m["min"] == m["max"]:
             continue
         n, s = m["count"], m["std"]
         h = s * n ** (-0.2)

@@ -367,7 +367,7 @@ def keyword_segments_pca(spark: SparkSession, base_dir: str, k: int = 4, n_init:
     return spark.read.parquet(f"{out}/labelled")
 
 
-def kmeans_elbow(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 10, n_init: int = 3) -> DataFrame:
+def kmeans_elbow(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 10, n_init: int = 10) -> DataFrame:
     """Inertia of k-means on the standardised core metrics for each k in a range."""
     df = _table(spark, base_dir)
     metrics = _metrics(df)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ from kwlens.operators.cleaning import (
 )
 from kwlens.functions.text import clean_label
 from kwlens.operators.stats import column_quantiles
+from kwlens.session import work_dir
 from kwlens.sources.exports import (
     brand_keys,
     ingest_lines,
@@ -147,7 +147,7 @@ def consolidate(raw: DataFrame, params: CleanParams | None = None, fill: bool =
         .groupBy("keyword")
         .agg(F.min_by(F.struct(*texts), F.col("_o")).alias("_t"))
     )
-    grouped = _keep_cached(lines.groupBy("keyword").agg(*aggs).join(firsts, "keyword", "left"))
+    grouped = _computed_once(lines.groupBy("keyword").agg(*aggs).join(firsts, "keyword", "left"))
     keyed = F.col("keyword").isNotNull()
     totals = grouped.agg(
         F.sum("_lines").alias("_lines"),
@@ -183,12 +183,12 @@ def consolidate(raw: DataFrame, params: CleanParams | None = None, fill: bool =
     return Consolidation(filled, dropped, used, table)
 
 
-def _keep_cached(df: DataFrame) -> DataFrame:
-    """Persist the grouped keyword table, which the null-share totals, the
-    medians and the final projection all read. Spark shares one cache entry
-    between identical plans, so consolidating the same input again in the
-    session reuses it."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _computed_once(df: DataFrame) -> DataFrame:
+    """Keep the grouped keyword table, which the null-share totals, the medians
+    and the final projection all read, in the shared checkpoint folder. Unlike a
+    cached plan it is never found again by a later run over changed files."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def raw_lines(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -188,8 +188,6 @@ def keyword_consolidation(spark: SparkSession, base_dir: str, out_dir: str | Non
         [(c, "dropped_sparse") for c in result.dropped_columns] + [("*", f"nulls_left={audit.get('*')}")],
         "column_name string, note string",
     ).write.mode("overwrite").parquet(f"{out}/report")
-    if result.unfilled is not None:
-        result.unfilled.unpersist()
     return written
 
 

@@ -29,13 +29,13 @@ STREAM_METRICS = ("avg_monthly_searches", "top_of_page_bid_low_range", "top_of_p
 
 
 def line_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The line table of ``base_dir`` as a streaming source (the folder may hold
-    one or many parquet files whose names start with ``kw_export_lines``)."""
+    """The line table of ``base_dir`` as a streaming source : one or many
+    parquet files, or folders of part files, whose names start with ``kw_export_lines``."""
     schema = read_table(spark, base_dir, "kw_export_lines").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "kw_export_lines*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir}/kw_export_lines*.parquet")
 
 
 def running_keyword_means(lines: DataFrame, kept: DataFrame, metrics=STREAM_METRICS) -> DataFrame:
