@@ -52,14 +52,16 @@ class WordRuns:
         return mixed((sums[self.ends[last]] - sums[self.starts[first]]) * self.backs[which][first])
 
 
-def batches(rows: Iterable[tuple], text: int) -> Iterator[tuple[list[tuple], bytes, np.ndarray]]:
+def batches(rows: Iterable[tuple], text: int, lower: bool = False) -> Iterator[tuple[list[tuple], bytes, np.ndarray]]:
     """Rows in batches of bounded text size: the rows, their words end to end, and the number of words of each.
 
-    ``text`` is the place of the text, as UTF-8 bytes or None, in a row.
+    ``text`` is the place of the text, as UTF-8 bytes or None, in a row; ``lower`` turns A to Z into
+    lower case and leaves other characters alone.
     """
     kept, parts, counts, size = [], [], [], 0
     for row in rows:
-        words = (row[text] or b"").split()
+        data = row[text] or b""
+        words = (data.lower() if lower else data).split()
         kept.append(row[:text] + row[text + 1 :])
         counts.append(len(words))
         if words:

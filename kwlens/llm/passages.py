@@ -183,7 +183,7 @@ def without_repeats(
         F.coalesce(F.col(doc_id).cast("long"), F.lit(last)).alias("doc"),
         # Tells apart different texts with one id.
         F.pmod(F.xxhash64(whole(text)), F.lit(65536)).cast("int").alias("version"),
-        F.encode(whole(text), "UTF-8").alias("text"),
+        whole(text).cast("binary").alias("text"),
     )
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n_buckets = 1 + total // BUCKET_BYTES

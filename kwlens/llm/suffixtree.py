@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kwlens.llm.batches import WordRuns, batches, mixed
-from kwlens.llm.text import ascii_lower, settled, whole
+from kwlens.llm.text import settled, whole
 
 # Every text ends with this token; its number cannot be told from a word's hash, but no word has it in practice.
 END = np.uint64(0xE0D)
@@ -23,6 +23,8 @@ END = np.uint64(0xE0D)
 ADDED = 0.1
 # Tree nodes need this share of all tokens, so there are at most 1 / SHARE of each length, whatever the corpus.
 SHARE = 1e-5
+# Words with this share travel with the tree, at most 1 / LISTED_SHARE of them; counts of others are joined to each text.
+LISTED_SHARE = 1e-6
 # A context is kept if it saves this many nats over the shorter one on the training text.
 MIN_GAIN = 10.0
 # Weight of the shorter context, in observations.
@@ -63,7 +65,7 @@ def counted(names: list[str], *columns: np.ndarray, n: np.ndarray | None = None)
 
 
 def word_counts(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, data, counts in batches(rows_of(tables), 0):
+    for _, data, counts in batches(rows_of(tables), 0, lower=True):
         words, n = np.unique(tokens(data, counts)[0], return_counts=True)
         yield counted(["word"], words, n=n)
 
@@ -75,7 +77,7 @@ def gram_counts(frequent: np.ndarray, length: int):
     """
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, counts in batches(rows_of(tables), 0):
+        for _, data, counts in batches(rows_of(tables), 0, lower=True):
             t, text = tokens(data, counts)
             i = np.arange(length - 1, len(t))
             i = i[text[i - length + 1] == text[i]]
@@ -90,7 +92,7 @@ def gram_counts(frequent: np.ndarray, length: int):
 
 
 class Tree:
-    """The kept contexts of one corpus, as sorted arrays. All sizes are bounded by ``SHARE``."""
+    """The kept contexts of one corpus, as sorted arrays. All sizes are bounded by ``SHARE`` and ``LISTED_SHARE``."""
 
     def __init__(self, words: np.ndarray, word_n: np.ndarray, grams: dict[str, np.ndarray], total: int, vocabulary: int):
         self.words, self.word_n = words, word_n
@@ -141,7 +143,7 @@ def rare_words(tree_words: np.ndarray):
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_unit: dict[int, list[np.ndarray]] = {}
-        for kept, data, counts in batches(rows_of(tables), 1):
+        for kept, data, counts in batches(rows_of(tables), 1, lower=True):
             t, text = tokens(data, counts)
             rare = looked_up(tree_words, np.ones(len(tree_words)), t) == 0
             units = np.array([r[0] for r in kept], np.int64)[text[rare]]
@@ -163,7 +165,7 @@ def scored(tree: Tree):
         words, n_of = words[order], rare["n"].to_numpy()[order]
         ids, held, out = [], [], []
         rows = zip(texts["doc_id"].to_pylist(), texts["held_out"].to_pylist(), texts["text"].to_pylist())
-        for kept, data, counts in batches(rows, 2):
+        for kept, data, counts in batches(rows, 2, lower=True):
             t, text = tokens(data, counts)
             n = np.maximum(looked_up(tree.words, tree.word_n, t), looked_up(words, n_of, t))
             before = np.concatenate([np.zeros(1, np.uint64), t[:-1]])
@@ -193,16 +195,16 @@ def scored(tree: Tree):
 
 
 def grow_tree(texts: DataFrame) -> tuple[Tree, DataFrame]:
-    """The tree of a corpus, one column ``text`` of lower-case UTF-8, and the counts of all its words."""
+    """The tree of a corpus, one column ``text`` of UTF-8 bytes, and the counts of all its words."""
     counts = settled(texts.mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(1.0, SHARE * total)
-    # At most 1 / SHARE rows each, as each stands for that share of all tokens.
-    top = counts.where(F.col("n") >= least).toArrow()
+    # The number of rows is bounded, as each stands for a share of all tokens.
+    top = counts.where(F.col("n") >= max(1.0, LISTED_SHARE * total)).toArrow()
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float)
     order = np.argsort(words)
     words, n = words[order], n[order]
-    frequent, grams = words, []
+    frequent, grams = words[n >= least], []
     for length in (2, 3):
         grams.append(
             texts.mapInArrow(gram_counts(frequent, length), "a long, b long, c long, n long")
@@ -229,11 +231,11 @@ def with_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     ready = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.encode(ascii_lower(whole(text)), "UTF-8").alias("text"),
+        whole(text).cast("binary").alias("text"),
         F.pmod(F.xxhash64(doc_id, text), F.lit(n_units)).alias("unit"),
     )
     tree, counts = grow_tree(ready.where("not held_out").select("text"))
-    asked = ready.select("unit", "text").mapInArrow(rare_words(tree.words), "unit long, word long").distinct()
+    asked = ready.select("unit", "text").mapInArrow(rare_words(tree.words), "unit long, word long")
     answers = asked.join(counts, "word").select("unit", "word", "n")
     scores = (
         ready.groupBy("unit")

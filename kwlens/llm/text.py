@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kwlens.session import work_dir
+from kwlens.session import new_output_dir
 
 # Words are runs of anything but these: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE = r"[\x20\x09-\x0D]+"
@@ -29,6 +29,10 @@ def ascii_lower(text: Column) -> Column:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """The rows computed once and kept in the shared checkpoint folder, free of their lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint()
+    """The rows computed once, written to the shared working folder and read again, free of their lineage.
+
+    Unlike a checkpoint, a table has a known size, so that Spark can tell whether to broadcast it.
+    """
+    folder = new_output_dir(df.sparkSession, "rows")
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
