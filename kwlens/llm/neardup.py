@@ -4,6 +4,9 @@ Each shingle of a document flips one cell of a sketch, by XOR with its hash. The
 which two sketches differ is at most the number of shingles that only one document has. Sets similar
 enough to link differ in few shingles for their size, so with more cells than that some cell must
 be equal. Documents that share a cell within a band of sizes are compared exactly.
+
+Cells that very many documents share are rare outside groups of copies. There, a few comparisons
+connect most of a group; a second search then only looks for links between parts still apart.
 """
 
 from __future__ import annotations
@@ -15,10 +18,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kwlens.llm.batches import WordRuns, batches, mixed
 from kwlens.llm.components import components
-from kwlens.llm.text import ascii_lower, settled, whole
+from kwlens.llm.text import settled, whole
 
 SHINGLE = 5
 # Link at a similarity of 80 %: 100 * common >= 80 * all.
@@ -27,15 +31,20 @@ PERCENT = 80
 BAND = 100 / PERCENT
 # Cells beyond those that may differ, as a share, so that not all equal cells are empty.
 SPARE = 0.35
+# The same in the search within large groups: more cells, so that a passage in common does not make a candidate.
+CLOSE_SPARE = 3.0
 BUCKET_BYTES = 1_500_000
-# Up to this size, all pairs of a group are compared.
-SMALL_GROUP = 256
-# In larger groups each document is compared with so many neighbours in order of size, and so many leaders.
+# Up to this size, a group names all its pairs at once.
+SMALL_GROUP = 32
+# Larger groups first name only so many neighbours of each document, in order of size; the second search does the rest.
 NEIGHBOURS = 2
 
 # ``shared`` travels in the low bits of a number, and a mark of the whole set above it.
 SHARED_BITS = 12
 
+# Bytes of each shingle's hash that sets keep when two documents are compared.
+SET_BYTES = 5
+
 PACKED = "bucket long, n long, packed binary"
 
 
@@ -63,7 +72,7 @@ def most_different(band: np.ndarray) -> np.ndarray:
     return (2 * BAND ** (band + 1) * (100 - PERCENT) / (100 + PERCENT)).astype(np.int64)
 
 
-def signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def signatures(hashes: np.ndarray, sizes: np.ndarray, spare: float = SPARE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of all sets, the number of the set each belongs to, and how many a linked set must share.
 
     A set takes part in its own band and in the next. Empty cells say little and are left out, but
@@ -75,7 +84,7 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
     for shift in (0, 1):
         band = band_of + shift
         differ = most_different(band)
-        cells = np.where(differ == 0, 1, differ + 1 + np.ceil(SPARE * differ).astype(np.int64))
+        cells = np.where(differ == 0, 1, differ + 1 + np.ceil(spare * differ).astype(np.int64))
         cells = np.where(sizes > 0, cells, 0)
         begins = np.cumsum(cells) - cells
         cell = begins[owner] + (mixed(hashes) % cells[owner].astype(np.uint64)).astype(np.int64)
@@ -108,7 +117,7 @@ def packed_signatures(n_buckets: int, shingle: int):
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
-        for kept, data, counts in batches(rows, 1):
+        for kept, data, counts in batches(rows, 1, lower=True):
             doc = np.array([r[0] for r in kept], np.int64)
             hashes, sizes = shingle_sets(data, counts, shingle)
             ends = np.cumsum(sizes)
@@ -121,21 +130,22 @@ def packed_signatures(n_buckets: int, shingle: int):
             keep = np.repeat(alone, sizes)
             signature, owner, shared = signatures(hashes[keep], np.where(alone, sizes, 0))
             copies = np.flatnonzero(~alone)
-            signature = np.concatenate([signature, doc[leader[copies]].view(np.uint64)])
+            leaders = np.concatenate([np.zeros(len(owner), np.int64), doc[leader[copies]]])
             size = np.concatenate([sizes[owner], np.zeros(len(copies), np.int64)]).astype(np.int32)
             marks = np.zeros(len(sizes), np.uint64)
             marks[sizes > 0] = np.bitwise_xor.reduceat(hashes, (ends - sizes)[sizes > 0]) if len(hashes) else 0
             shared = np.minimum(shared, 2**SHARED_BITS - 1) + ((marks[owner] >> np.uint64(45)).astype(np.int64) << SHARED_BITS)
             shared = np.concatenate([shared, np.zeros(len(copies), np.int64)]).astype(np.int32)
-            bucket = signature % np.uint64(n_buckets)
-            bucket[len(owner) :] = doc[copies].view(np.uint64) % np.uint64(n_buckets)
+            bucket = np.concatenate([signature, doc[copies].view(np.uint64)]) % np.uint64(n_buckets)
+            # Within a bucket 32 bits tell signatures apart; a few false candidates do no harm.
+            signature = np.concatenate([signature >> np.uint64(32), np.zeros(len(copies), np.uint64)]).astype(np.uint32)
             owner = np.concatenate([doc[owner], doc[copies]])
             by = np.argsort(bucket, kind="stable")
             edges = np.flatnonzero(np.concatenate([[True], bucket[by][1:] != bucket[by][:-1], [True]])) if len(by) else [0]
             out = []
             for lo, hi in zip(edges[:-1], edges[1:]):
                 g = by[lo:hi]
-                raw = signature[g].tobytes() + owner[g].tobytes() + size[g].tobytes() + shared[g].tobytes()
+                raw = b"".join(column[g].tobytes() for column in (leaders, owner, signature, size, shared))
                 out.append((int(bucket[g[0]]), len(g), pa.compress(raw, codec="zstd", asbytes=True)))
             if out:
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary()))]
@@ -147,23 +157,25 @@ def packed_signatures(n_buckets: int, shingle: int):
 def candidate_pairs(table: pa.Table) -> pa.Table:
     """Pairs of documents that share signatures: how many in this bucket, and how many linked ones share in all.
 
-    Copies found before come with ``shared`` 0.
+    Copies found before come with ``shared`` 0. A pair of a document with itself counts its signatures
+    in large groups, which do not name all their pairs; ``small`` is 1 for pairs that other groups name.
     """
     parts = []
     for n, data in zip(table["n"].to_pylist(), table["packed"].to_pylist()):
-        raw = pa.decompress(data, 24 * n, codec="zstd", asbytes=True)
-        kinds = ((np.uint64, 0), (np.int64, 8), (np.int32, 16), (np.int32, 20))
+        raw = pa.decompress(data, 28 * n, codec="zstd", asbytes=True)
+        kinds = ((np.int64, 0), (np.int64, 8), (np.uint32, 16), (np.int32, 20), (np.int32, 24))
         parts.append([np.frombuffer(raw, kind, n, at * n) for kind, at in kinds])
-    signature, doc, size, shared = (np.concatenate(c) for c in zip(*parts))
+    leader, doc, signature, size, shared = (np.concatenate(c) for c in zip(*parts))
     copy = size == 0
-    out = [(signature[copy].view(np.int64), doc[copy], np.ones(copy.sum(), np.int64), np.zeros(copy.sum(), np.int64))]
+    none, one = (lambda n: np.zeros(n, np.int64)), (lambda n: np.ones(n, np.int64))
+    out = [(leader[copy], doc[copy], one(copy.sum()), none(copy.sum()), none(copy.sum()))]
     order = np.flatnonzero(~copy)
     order = order[np.lexsort((doc[order], shared[order], size[order], signature[order]))]
     signature, doc, size, mark = signature[order], doc[order], size[order], shared[order]
     shared = mark & (2**SHARED_BITS - 1)
     # Copies from different batches: each is compared with the one before it, and the first with all others.
     again = np.flatnonzero((signature[1:] == signature[:-1]) & (size[1:] == size[:-1]) & (mark[1:] == mark[:-1])) + 1
-    out.append((doc[again - 1], doc[again], np.ones(len(again), np.int64), shared[again].astype(np.int64)))
+    out.append((doc[again - 1], doc[again], one(len(again)), shared[again].astype(np.int64), one(len(again))))
     first = np.ones(len(doc), bool)
     first[again] = False
     signature, doc, size, shared = signature[first], doc[first], size[first], shared[first]
@@ -171,19 +183,44 @@ def candidate_pairs(table: pa.Table) -> pa.Table:
     counts = np.diff(np.append(begins, len(doc)))
     rank = np.arange(len(doc)) - np.repeat(begins, counts)
     of = np.repeat(counts, counts)
+    large = of > SMALL_GROUP
+    out.append((doc[large], doc[large], one(large.sum()), shared[large].astype(np.int64), none(large.sum())))
     for step in range(1, min(SMALL_GROUP, int(counts.max(initial=1)))):
         i = np.flatnonzero((rank + step < of) & ((of <= SMALL_GROUP) | (step <= NEIGHBOURS)))
         i = i[(100 * size[i] >= PERCENT * size[i + step]) & (doc[i] != doc[i + step])]
-        # A large group does not count all its pairs, so those it names are compared in any case.
-        least = np.where(of[i] > SMALL_GROUP, 1, np.maximum(shared[i], shared[i + step]))
-        out.append((np.minimum(doc[i], doc[i + step]), np.maximum(doc[i], doc[i + step]), np.ones(len(i), np.int64), least))
-    a, b, hits, least = (np.concatenate(c) for c in zip(*out))
+        least = np.maximum(shared[i], shared[i + step]).astype(np.int64)
+        ends = np.minimum(doc[i], doc[i + step]), np.maximum(doc[i], doc[i + step])
+        out.append((*ends, one(len(i)), least, (~large[i]).astype(np.int64)))
+    a, b, hits, least, small = (np.concatenate(c) for c in zip(*out))
     if len(a):
         order = np.lexsort((b, a))
-        a, b, hits, least = a[order], b[order], hits[order], least[order]
+        a, b, hits, least, small = a[order], b[order], hits[order], least[order], small[order]
         at = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
         a, b, hits, least = a[at], b[at], np.add.reduceat(hits, at), np.minimum.reduceat(least, at)
-    return pa.table({"a": a, "b": b, "hits": hits, "shared": least})
+        small = np.maximum.reduceat(small, at)
+    return pa.table({"a": a, "b": b, "hits": hits, "shared": least, "small": small})
+
+
+def open_cells(shingle: int):
+    """A function from (doc, part, text) to one row per signature, with what is needed to pair documents by it."""
+
+    def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
+        for kept, data, counts in batches(rows, 2, lower=True):
+            hashes, sizes = shingle_sets(data, counts, shingle)
+            signature, owner, shared = signatures(hashes, sizes, CLOSE_SPARE)
+            doc, part = (np.array([r[k] for r in kept], np.int64)[owner] for k in (0, 1))
+            columns = (signature.view(np.int64), doc, part, sizes[owner], shared)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "doc", "part", "size", "shared"])
+
+    return run
+
+
+def hashes_of(packed: bytes) -> np.ndarray:
+    """The numbers in a set, from their ``SET_BYTES`` highest bytes."""
+    out = np.zeros((len(packed) // SET_BYTES, 8), np.uint8)
+    out[:, 8 - SET_BYTES :] = np.frombuffer(packed, np.uint8).reshape(-1, SET_BYTES)
+    return out.view(np.uint64).ravel()
 
 
 def similar(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,7 +228,7 @@ def similar(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in pairs:
         good = []
         for one, two in zip(rows["set_a"], rows["set_b"]):
-            x, y = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
+            x, y = hashes_of(one), hashes_of(two)
             both = len(np.intersect1d(x, y, assume_unique=True))
             good.append(100 * both >= PERCENT * (len(x) + len(y) - both))
         yield rows.loc[good, ["a", "b"]]
@@ -200,35 +237,99 @@ def similar(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def as_sets(shingle: int):
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
-        for kept, data, counts in batches(rows, 1):
+        for kept, data, counts in batches(rows, 1, lower=True):
             hashes, sizes = shingle_sets(data, counts, shingle)
             ends = np.cumsum(sizes)
-            sets = [hashes[e - n : e].tobytes() for e, n in zip(ends, sizes)]
+            short = hashes.view(np.uint8).reshape(-1, 8)[:, 8 - SET_BYTES :]
+            sets = [short[e - n : e].tobytes() for e, n in zip(ends, sizes)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in kept], pa.int64()), pa.array(sets, pa.binary())], names=["doc", "set"])
 
     return run
 
 
+def linked(keyed: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose shingle sets are similar enough."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    sets = settled(keyed.join(needed, "doc", "left_semi").mapInArrow(as_sets(shingle), "doc long, set binary"))
+    side = lambda name: sets.select(F.col("doc").alias(name), F.col("set").alias(f"set_{name}"))
+    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInPandas(similar, "a long, b long")
+
+
+def connecting(keyed: DataFrame, pairs: DataFrame, known: DataFrame, shingle: int) -> DataFrame:
+    """``known`` links and enough of those among ``pairs`` (a, b, hits) to connect all that ``pairs`` can connect.
+
+    Each document is first compared with the partner that shares most with it. That joins most
+    groups of copies, and only pairs whose ends are still apart need a look.
+    """
+    best = pairs.groupBy("b").agg(F.min_by("a", F.struct(-F.col("hits"), "a")).alias("a"))
+    first = settled(known.select("a", "b").union(linked(keyed, best, shingle)))
+    apart = settled(with_parts(pairs, components(first)).where("part_a <> part_b").select("a", "b"))
+    return first if apart.isEmpty() else settled(first.union(linked(keyed, apart, shingle)))
+
+
+def with_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """``pairs`` with the components ``part_a`` and ``part_b`` of their ends."""
+    for end in "ab":
+        found = parts.select(F.col("node").alias(end), F.col("component").alias("found"))
+        pairs = pairs.join(found, end, "left").withColumn(f"part_{end}", F.coalesce("found", end)).drop("found")
+    return pairs
+
+
+def pairs_apart(keyed: DataFrame, crowded: DataFrame, links: DataFrame, shingle: int) -> DataFrame:
+    """Pairs (a, b, hits) of ``crowded`` documents that share enough signatures but are not connected by ``links``."""
+    parts = components(links).select(F.col("node").alias("doc"), "component")
+    placed = settled(crowded.select("doc").join(parts, "doc", "left").select("doc", F.coalesce("component", "doc").alias("part")))
+    cells = keyed.join(placed, "doc").select("doc", "part", "text").mapInArrow(
+        open_cells(shingle), "signature long, doc long, part long, size long, shared long"
+    )
+    # Signatures within one component have nothing to add; they end in the partial aggregate of each task.
+    groups = cells.groupBy("signature").agg(F.count("*").alias("n"), F.min("part").alias("lo"), F.max("part").alias("hi"))
+    torn = settled(groups.where("lo < hi").select("signature", "n"))
+    # Pairs that link share ``shared`` signatures, so one of them is not among the ``shared`` - 1 most frequent of either end.
+    mine = Window.partitionBy("doc", "shared")
+    rare = (
+        cells.join(torn, "signature")
+        .withColumn("left", F.count("*").over(mine) - F.row_number().over(mine.orderBy("n", "signature")) + 1)
+        .where("left >= shared")
+    )
+    rare = settled(rare.select("signature", "doc", "part", "size"))
+    x, y = rare.alias("x"), rare.alias("y")
+    near = f"100 * least(x.size, y.size) >= {PERCENT} * greatest(x.size, y.size)"
+    return (
+        x.join(y, F.expr(f"x.signature = y.signature and x.part <> y.part and x.doc < y.doc and {near}"))
+        .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+        .agg(F.count("*").alias("hits"))
+    )
+
+
 def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
     """Pairs ``a`` < ``b`` of document ids that link, enough of them to connect all that are connected."""
     keyed = docs.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).cast("long").alias("doc"), F.encode(ascii_lower(whole(text)), "UTF-8").alias("text")
+        F.col(doc_id).cast("long").alias("doc"), whole(text).cast("binary").alias("text")
     )
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    pairs = settled(
+    found = settled(
         keyed.mapInArrow(packed_signatures(1 + total // BUCKET_BYTES, shingle), PACKED)
         .groupBy("bucket")
-        .applyInArrow(candidate_pairs, "a long, b long, hits long, shared long")
+        .applyInArrow(candidate_pairs, "a long, b long, hits long, shared long, small long")
         .groupBy("a", "b")
-        .agg(F.sum("hits").alias("hits"), F.min("shared").alias("shared"))
-        .where("hits >= shared and a <> b")
+        .agg(F.sum("hits").alias("hits"), F.min("shared").alias("shared"), F.max("small").alias("small"))
     )
-    open_pairs = pairs.where("shared > 0").select("a", "b")
-    needed = open_pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = settled(keyed.join(needed, "doc", "left_semi").mapInArrow(as_sets(shingle), "doc long, set binary"))
-    side = lambda name: sets.select(F.col("doc").alias(name), F.col("set").alias(f"set_{name}"))
-    linked = open_pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(similar, "a long, b long")
-    return settled(linked.union(pairs.where("shared = 0").select("a", "b")))
+    crowded = settled(found.where("a = b").select(F.col("a").alias("doc"), "hits", "shared"))
+    pairs = found.where("a <> b and shared > 0")
+    for end in "ab":
+        unseen = crowded.select(F.col("doc").alias(end), F.col("hits").alias(f"unseen_{end}"))
+        pairs = pairs.join(unseen, end, "left")
+    # A pair from a small group may share more in large ones.
+    unseen = F.col("small") * F.least(F.coalesce("unseen_a", F.lit(0)), F.coalesce("unseen_b", F.lit(0)))
+    enough = F.col("hits") + unseen >= F.col("shared")
+    pairs = settled(pairs.where(enough).select("a", "b", "hits"))
+    links = connecting(keyed, pairs, found.where("a <> b and shared = 0"), shingle)
+    # Linked documents that no small group named share all their signatures in large ones.
+    crowded = crowded.where("hits >= shared")
+    if crowded.isEmpty():
+        return links
+    return connecting(keyed, settled(pairs_apart(keyed, crowded, links, shingle)), links, shingle)
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -248,7 +349,7 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 def shingle_counts(shingle: int):
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
-        for kept, data, counts in batches(rows, 1):
+        for kept, data, counts in batches(rows, 1, lower=True):
             _, sizes = shingle_sets(data, counts, shingle)
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in kept], pa.int64()), pa.array(sizes, pa.int64())], names=["doc_id", "n_shingles"])
 
@@ -263,7 +364,7 @@ def near_duplicates(spark, base_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     found = components(near_duplicate_links(docs)).select(F.col("node").alias("doc_id"), "component")
-    sized = docs.select("doc_id", F.encode(ascii_lower(whole("text")), "UTF-8").alias("text")).mapInArrow(
+    sized = docs.select("doc_id", whole("text").cast("binary").alias("text")).mapInArrow(
         shingle_counts(SHINGLE), "doc_id long, n_shingles long"
     )
     return sized.join(found, "doc_id", "left").select(

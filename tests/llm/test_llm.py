@@ -106,17 +106,50 @@ def test_repeated_passages(docs, table):
     assert sorted(got) == sorted(want)
 
 
-def test_near_duplicate_links(docs, table):
+def linked_pairs(texts):
+    """Brute force: all sets of shingles, and all pairs of them that are similar enough."""
     sets = {}
-    for i, t, *_ in docs:
+    for i, t in texts:
         w = WORDS.findall((t or "").lower())
         if i is not None and w:
             sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))}
-    want = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    return sets, {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+
+
+def components_of(nodes, links):
+    least = {n: n for n in nodes}
+    while True:
+        before = dict(least)
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+        if least == before:
+            return least
+
+
+def test_near_duplicate_links(docs, table):
+    sets, want = linked_pairs([r[:2] for r in docs])
     got = {(r.a, r.b) for r in neardup.near_duplicate_links(table).collect()}
     assert got <= want
-    join = lambda links: {r: min([a for a, b in links if b == r] + [r]) for r in sets}
-    assert join(got) == join(want)
+    assert components_of(sets, got) == components_of(sets, want)
+
+
+def test_links_within_large_groups(spark, monkeypatch):
+    """Chains of edits whose ends differ, all in groups too large to name every pair at once."""
+    monkeypatch.setattr(neardup, "SMALL_GROUP", 3)
+    monkeypatch.setattr(neardup, "NEIGHBOURS", 1)
+    rng = random.Random(5)
+    texts, text = [], [f"w{i}" for i in range(150)]
+    for _ in range(60):
+        for _ in range(rng.choice((1, 3, 6, 8))):
+            text[rng.randrange(len(text))] = f"v{rng.randrange(9999)}"
+        texts.append(" ".join(text + ["end"] * rng.randrange(3)))
+    rows = list(enumerate(rng.sample(texts, len(texts))))
+    sets, want = linked_pairs(rows)
+    got = {(r.a, r.b) for r in neardup.near_duplicate_links(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got <= want
+    parts = components_of(sets, want)
+    assert 1 < len(set(parts.values())) < len(rows)
+    assert components_of(sets, got) == parts
 
 
 def test_scores(table):
