@@ -67,9 +67,6 @@ CORE_METRICS = (
     "three_month_change_proportion",
     "yoy_change_proportion",
 )
-# Largest partition whose quality report uses the exact (all pairs)
-# silhouette; larger ones report the sampled estimate (10,000 rows against all).
-EXACT_SILHOUETTE_ROWS = 20_000
 # Text columns of the consolidated table.
 TEXT_COLUMNS = ("keyword", "marca", "competition")
 
@@ -315,8 +312,8 @@ def keyword_segments(spark: SparkSession, base_dir: str, k: int = 4, n_init: int
     """k-means segments of the standardised core metrics.
 
     Writes the labelled table and the cluster profile, and reports silhouette,
-    band and Calinski-Harabasz of the fitted labels (the silhouette is exact
-    up to ``EXACT_SILHOUETTE_ROWS`` keywords and a sampled estimate above).
+    band and Calinski-Harabasz of the fitted labels (the silhouette
+    compares a sample of 10,000 keywords with all; with fewer it is exact).
     Returns the labelled consolidated table.
     """
     df = _table(spark, base_dir)
@@ -331,12 +328,8 @@ def keyword_segments(spark: SparkSession, base_dir: str, k: int = 4, n_init: int
     cluster_profile(result, "cluster", double_columns(result, exclude=("cluster",))).write.mode("overwrite").parquet(f"{out}/profile")
     scored = labelled.select("keyword", "cluster", *zcols.values())
     n, kk, ch = calinski_harabasz(scored, list(zcols.values()), "cluster")
-    if n <= EXACT_SILHOUETTE_ROWS:
-        _, _, sil = silhouette_exact(scored, list(zcols.values()), "cluster")
-        method = "exact"
-    else:
-        _, sil = silhouette_sampled(scored, list(zcols.values()), "cluster", "keyword")
-        method = "sampled"
+    n_sampled, sil = silhouette_sampled(scored, list(zcols.values()), "cluster", "keyword")
+    method = "exact" if n_sampled == n else "sampled"
     spark.createDataFrame(
         [(n, kk, sil, quality_band(sil), method, ch)],
         "n_rows bigint, n_clusters int, silhouette double, band string, silhouette_method string, calinski_harabasz double",
