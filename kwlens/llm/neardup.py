@@ -45,6 +45,12 @@ SHARED_BITS = 12
 # Bytes of each shingle's hash that sets keep when two documents are compared.
 SET_BYTES = 5
 
+# Shingles in one block of a large group, where a document counts as ``LEAST_WEIGHT`` or more.
+BLOCK_WEIGHT = 100_000
+LEAST_WEIGHT = 128
+# Columns of the incidence matrix that are multiplied at a time.
+SLICE = 4096
+
 PACKED = "bucket long, n long, packed binary"
 
 
@@ -275,8 +281,54 @@ def with_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return pairs
 
 
-def pairs_apart(keyed: DataFrame, crowded: DataFrame, links: DataFrame, shingle: int) -> DataFrame:
-    """Pairs (a, b, hits) of ``crowded`` documents that share enough signatures but are not connected by ``links``."""
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many numbers each two of ``sets`` have in common, from products of narrow slices of their incidence matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(np.concatenate(sets), kind="stable")
+    values, owner = np.concatenate(sets)[order], owner[order]
+    column = np.cumsum(np.concatenate([[False], values[1:] != values[:-1]]))
+    common = np.bincount(column)[column] > 1
+    owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    edges = np.searchsorted(column, np.arange(0, column.max(initial=-1) + 1 + SLICE, SLICE))
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        part = np.zeros((len(sets), SLICE), np.float32)
+        part[owner[lo:hi], column[lo:hi] % SLICE] = 1
+        out += part @ part.T
+    np.fill_diagonal(out, [len(s) for s in sets])
+    return out
+
+
+def connecting_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that connect all documents of a block that their shingle sets (``doc``, ``set``) connect.
+
+    They form trees, so there are fewer links than documents.
+    """
+    doc = rows["doc"].to_numpy()
+    sets = [hashes_of(s) for s in rows["set"]]
+    sizes = np.array([len(s) for s in sets])
+    common = overlaps(sets)
+    close = 100 * common >= PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    unseen, links = np.ones(len(doc), bool), []
+    for root in range(len(doc)):
+        reached = [root] if unseen[root] else []
+        unseen[root] = False
+        while reached:
+            one = reached.pop()
+            others = np.flatnonzero(close[one] & unseen)
+            unseen[others] = False
+            reached.extend(others.tolist())
+            links += [(doc[one], doc[other]) for other in others]
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": ends.min(axis=1), "b": ends.max(axis=1)})
+
+
+def links_apart(keyed: DataFrame, crowded: DataFrame, links: DataFrame, shingle: int) -> DataFrame:
+    """Links (a, b) between ``crowded`` documents that ``links`` do not connect yet, enough to connect them.
+
+    Documents that may link across components form crowds. A crowd is cut into blocks of bounded
+    size, and each two blocks are compared in a task of their own, which returns links only.
+    """
     parts = components(links).select(F.col("node").alias("doc"), "component")
     placed = settled(crowded.select("doc").join(parts, "doc", "left").select("doc", F.coalesce("component", "doc").alias("part")))
     cells = keyed.join(placed, "doc").select("doc", "part", "text").mapInArrow(
@@ -293,13 +345,24 @@ def pairs_apart(keyed: DataFrame, crowded: DataFrame, links: DataFrame, shingle:
         .where("left >= shared")
     )
     rare = settled(rare.select("signature", "doc", "part", "size"))
-    x, y = rare.alias("x"), rare.alias("y")
-    near = f"100 * least(x.size, y.size) >= {PERCENT} * greatest(x.size, y.size)"
-    return (
-        x.join(y, F.expr(f"x.signature = y.signature and x.part <> y.part and x.doc < y.doc and {near}"))
-        .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
-        .agg(F.count("*").alias("hits"))
+    # A crowd: all that common signatures connect, each document by the smallest one that has the signature.
+    first = rare.groupBy("signature").agg(F.min("doc").alias("first"), F.min("part").alias("lo"), F.max("part").alias("hi"))
+    met = rare.join(first.where("lo < hi"), "signature")
+    crowds = components(met.select(F.col("doc").alias("a"), F.col("first").alias("b")))
+    member = crowds.select(F.col("node").alias("doc"), F.col("component").alias("crowd"))
+    member = member.union(member.select(F.col("crowd").alias("doc"), "crowd").distinct())
+    sets = keyed.join(member.select("doc"), "doc", "left_semi").mapInArrow(as_sets(shingle), "doc long, set binary")
+    # Of equal sets in one component, one stands for all.
+    once = sets.join(member, "doc").join(placed, "doc").groupBy("crowd", "part", "set").agg(F.min("doc").alias("doc"))
+    once = settled(once.withColumn("weight", F.greatest(F.octet_length("set") / SET_BYTES, F.lit(LEAST_WEIGHT))))
+    blocks = once.groupBy("crowd").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).cast("int").alias("blocks"))
+    mine, other = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = (
+        once.join(blocks, "crowd")
+        .select("crowd", "doc", "set", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("crowd", F.least("mine", other).alias("one"), F.greatest("mine", other).alias("two"), "doc", "set")
     )
+    return dealt.groupBy("crowd", "one", "two").applyInPandas(connecting_links, "a long, b long")
 
 
 def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
@@ -329,7 +392,7 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     crowded = crowded.where("hits >= shared")
     if crowded.isEmpty():
         return links
-    return connecting(keyed, settled(pairs_apart(keyed, crowded, links, shingle)), links, shingle)
+    return settled(links.union(links_apart(keyed, crowded, links, shingle)))
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -137,6 +137,9 @@ def test_links_within_large_groups(spark, monkeypatch):
     """Chains of edits whose ends differ, all in groups too large to name every pair at once."""
     monkeypatch.setattr(neardup, "SMALL_GROUP", 3)
     monkeypatch.setattr(neardup, "NEIGHBOURS", 1)
+    # Several blocks to a group, and several slices to a block.
+    monkeypatch.setattr(neardup, "BLOCK_WEIGHT", 3000)
+    monkeypatch.setattr(neardup, "SLICE", 64)
     rng = random.Random(5)
     texts, text = [], [f"w{i}" for i in range(150)]
     for _ in range(60):
