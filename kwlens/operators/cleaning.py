@@ -114,31 +114,6 @@ def double_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     ]
 
 
-def consolidate_keywords(
-    df: DataFrame,
-    key: str = "keyword",
-    order: Sequence[str] = ("file_pos", "line_no"),
-    categories: Sequence[str] = CATEGORY_COLUMNS,
-    exclude: Sequence[str] = ("export_id", "line_no", "file_pos"),
-) -> DataFrame:
-    """One row per non-null key: mean of every numeric column and the value of
-    each categorical column on the group's first line in ``order``.
-
-    The key is grouped exactly as written. Other text columns are dropped.
-    This is the direct form: ``min_by`` over text values needs a sort-based
-    aggregate. The consolidation job (``kwlens.plans.consolidate``) splits the
-    work so the wide part runs as a hash aggregate.
-    """
-    if key not in df.columns:
-        raise ValueError(f"no '{key}' column to consolidate on")
-    nums = double_columns(df, exclude=[key, *exclude])
-    cats = [c for c in categories if c in df.columns]
-    line_order = F.struct(*[F.col(c) for c in order])
-    aggs = [F.min_by(F.col(c), line_order).alias(c) for c in cats]
-    aggs += [F.avg(F.col(c).cast("double")).alias(c) for c in nums]
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-
-
 def median_fill_values(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact median and null count of each numeric column.
 
@@ -154,19 +129,6 @@ def median_fill_values(df: DataFrame, columns: Sequence[str] | None = None) -> D
     return spark.createDataFrame(rows, "column_name string, median double, n_filled bigint")
 
 
-def fill_with_medians(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, float]]:
-    """Fill nulls of each numeric column with its exact median.
-
-    Returns the filled table and the medians used; all-null columns stay null.
-    The medians (one number per column) are inlined as literals.
-    """
-    columns = list(columns) if columns is not None else double_columns(df)
-    med = column_quantiles(df, columns, [0.5])
-    used = {c: med[c][0] for c in columns if med[c][0] is not None}
-    filled = df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in used.items()})
-    return filled, used
-
-
 def null_audit(df: DataFrame) -> DataFrame:
     """Null cells per column plus a ``*`` row with the total.
 

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from kwlens.operators.stats import average_ranks, clean_float, exact_quantiles, unpivot_columns
 
@@ -104,14 +103,6 @@ def categorical_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per non-null value of each column. Columns: column_name, value, frequency."""
-    long_df = df.select(*[F.col(c).cast("string") for c in columns]).unpivot([], list(columns), "column_name", "value")
-    return long_df.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("frequency")
-    )
-
-
 def preview(df: DataFrame, n: int = 20, key: str = "keyword") -> DataFrame:
     """The n rows with the smallest key, numbered 1..n (a bounded top-n)."""
     head = df.orderBy(F.col(key).asc()).limit(n)
@@ -234,6 +225,8 @@ def box_stats(df: DataFrame, columns: Sequence[str], group: str | None = None, k
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lf": F.col("q1") - 1.5 * F.col("_iqr"), "_uf": F.col("q3") + 1.5 * F.col("_iqr")}
     )
+    # One row per series, held as a local table of known size, so that the planner need not shuffle all rows.
+    q = df.sparkSession.createDataFrame(q.toArrow())
     rows = long_df.where(F.col("value").isNotNull()).join(q, series)
     outside = (F.col("value") < F.col("_lf")) | (F.col("value") > F.col("_uf"))
     stats = rows.groupBy(*series).agg(
@@ -444,8 +437,3 @@ def bivariate_bins(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int =
         .agg(F.count(F.lit(1)).alias("count"))
         .select("x", "y", *ids, "x_bin", "y_bin", "count")
     )
-
-
-def text_columns(df: DataFrame) -> list[str]:
-    """String columns in schema order."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]

@@ -102,15 +102,12 @@ def one_hot(df: DataFrame, column: str, values: Sequence[str] | None = None) ->
 
 
 def one_hot_long(df: DataFrame, column: str, key: str = "keyword") -> DataFrame:
-    """One-hot flags in long form: one row per key and distinct value.
+    """One-hot flags in long form: one row per key and distinct value, for any number of values.
 
-    The distinct values (bounded by the category cap) are inlined as an array,
-    so each row expands locally without a join.
     Columns: key, indicator, flag.
     """
-    values = one_hot_values(df, column)
-    arr = F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
-    return df.select(key, column, F.explode(arr).alias("_v")).select(
+    values = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    return df.select(key, column).join(values).select(
         key,
         F.concat(F.lit(f"{column}_"), F.col("_v")).alias("indicator"),
         F.coalesce(F.col(column) == F.col("_v"), F.lit(False)).alias("flag"),

@@ -9,25 +9,27 @@ rows is one row of the reduced table, so hot values cost nothing, and the split
 points are fixed literals, so recomputing a lost partition gives the same
 slices.
 
-From that rank table come exact quantiles (linear interpolation between order
-statistics, as in numpy and pandas), average ranks for Spearman correlation and
-dense ranks.
+From that rank table come average ranks for Spearman correlation and dense
+ranks. Exact quantiles (linear interpolation between order statistics, as in
+numpy and pandas) only order the values near each quantile.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 
-# Largest non-null count of one column for which quantiles use Spark's exact
-# ``percentile`` aggregate, whose buffer holds the column's distinct values in
-# one task; larger columns go through the distributed rank table.
-PERCENTILE_ROWS = 1_000_000
+# Rank error of the quantile sketch is at most one in so many rows.
+SKETCH_ACCURACY = 10_000
+# Distance of a bracket's ends from its quantile, as a share of the rows.
+BRACKET = 4 / SKETCH_ACCURACY
 # Rows of one series that a single running-sum task may handle; larger series
 # are cut into value slices of about this size.
 SLICE_ROWS = 1_000_000
@@ -170,35 +172,46 @@ def exact_quantiles(
     statistics at position q·(n − 1).
 
     Returns a small DataFrame: series..., n, and one column ``q_<i>`` per
-    probability in ``probs`` (null when the series has no non-null value).
-    When every series holds at most ``PERCENTILE_ROWS`` values, one grouped
-    exact ``percentile`` aggregate does it; otherwise the rank table.
+    probability in ``probs``; a series without non-null values has no row.
+    A sketch brackets each quantile. Values inside a bracket are kept apart,
+    all values between two brackets become one row with their number, and only
+    these few rows are put in order.
     """
     series = list(series)
-    present = long_df.where(F.col(value).isNotNull())
-    largest = present.groupBy(*series).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is not None and largest <= PERCENTILE_ROWS:
-        pct = F.percentile(F.col(value).cast("double"), [float(q) for q in probs])
-        agg = present.groupBy(*series).agg(F.count(F.lit(1)).alias("n"), pct.alias("_p"))
-        return agg.select(*series, "n", *[F.col("_p")[i].alias(f"q_{i}") for i in range(len(probs))])
-    r = value_ranks(long_df, series, value)
-    last = F.col("n") - 1
-    lo_cols, hi_cols = [], []
-    for i, q in enumerate(probs):
-        pos = last * F.lit(float(q))
-        lo_i, hi_i = F.floor(pos), F.ceil(pos)
-        holds_lo = (F.col("cum_before") <= lo_i) & (lo_i < F.col("cum_before") + F.col("cnt"))
-        holds_hi = (F.col("cum_before") <= hi_i) & (hi_i < F.col("cum_before") + F.col("cnt"))
-        lo_cols.append(F.max(F.when(holds_lo, F.col(value))).alias(f"_lo{i}"))
-        hi_cols.append(F.max(F.when(holds_hi, F.col(value))).alias(f"_hi{i}"))
-    agg = r.groupBy(*series).agg(F.max("n").alias("n"), *lo_cols, *hi_cols)
+    present = long_df.select(*series, F.col(value).cast("double").alias("_v")).where("_v is not null")
+    around = [min(max(q + side * BRACKET, 0.0), 1.0) for q in probs for side in (-1, 1)]
+    sketch = present.groupBy(*series).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", around, SKETCH_ACCURACY).alias("_cuts")
+    )
+    # One row per series, held as a local table whose size the planner knows when it picks the join.
+    sketch = long_df.sparkSession.createDataFrame(sketch.toArrow()).withColumnsRenamed({c: f"_of_{c}" for c in series})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in series]
+    cuts = [F.col("_cuts")[k] for k in range(len(around))]
+    inside = reduce(or_, [F.col("_v").between(lo, hi) for lo, hi in zip(cuts[::2], cuts[1::2])])
+    gap = reduce(add, [(F.col("_v") > cut).cast("int") for cut in cuts])
+    runs = (
+        present.join(sketch, same)
+        .groupBy(*series, "n", gap.alias("_gap"), F.when(inside, F.col("_v")).alias("_kept"))
+        .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_first"), F.max("_v").alias("_last"))
+        .withColumn("_end", F.sum("_cnt").over(Window.partitionBy(*series).orderBy("_first")))
+    )
+
+    def at(place: Column) -> Column:
+        """The value at a 0-based place; of a row between brackets only the first and last are known."""
+        here = (place >= F.col("_end") - F.col("_cnt")) & (place < F.col("_end"))
+        known = F.when(place == F.col("_end") - 1, F.col("_last")).when(
+            (place == F.col("_end") - F.col("_cnt")) | F.col("_kept").isNotNull(), F.col("_first")
+        )
+        return F.max(F.when(here, known))
+
+    places = [(F.col("n") - 1) * F.lit(float(q)) for q in probs]
+    ends = [at(side(place)).alias(f"_{name}{i}") for i, place in enumerate(places) for name, side in (("lo", F.floor), ("hi", F.ceil))]
+    found = runs.groupBy(*series, "n").agg(*ends)
     outs = []
-    for i, q in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(float(q))
-        frac = pos - F.floor(pos)
+    for i, place in enumerate(places):
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        outs.append(F.when(hi == lo, lo).otherwise(lo + (hi - lo) * frac).alias(f"q_{i}"))
-    return agg.select(*series, "n", *outs)
+        outs.append(F.when(hi == lo, lo).otherwise(lo + (hi - lo) * (place - F.floor(place))).alias(f"q_{i}"))
+    return found.select(*series, "n", *outs)
 
 
 def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str = "column_name", value: str = "value") -> DataFrame:
@@ -209,37 +222,15 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str], n
 
 
 
-
-def column_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], counts: dict[str, int] | None = None
-) -> dict[str, list]:
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """Exact quantiles of several columns of one table, returned to the driver.
 
-    One aggregate counts the non-null values of each column; columns up to
-    ``PERCENTILE_ROWS`` values are then done in one ``percentile`` aggregate,
-    larger ones through the rank table. Callers that already know the
-    non-null counts pass them as ``counts`` and save that aggregate. The
-    result is bounded by len(columns) × len(probs) numbers.
+    The result is bounded by len(columns) × len(probs) numbers; a column
+    without non-null values gets None.
     """
-    columns = list(columns)
-    if not columns:
-        return {}
-    if counts is None:
-        row = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-        counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
-    small = [c for c in columns if counts[c] <= PERCENTILE_ROWS]
-    large = [c for c in columns if c not in small]
     out = {c: [None] * len(probs) for c in columns}
-    if small:
-        row = df.agg(
-            *[F.percentile(F.col(c).cast("double"), [float(q) for q in probs]).alias(f"p{i}") for i, c in enumerate(small)]
-        ).first()
-        for i, c in enumerate(small):
-            if row[f"p{i}"] is not None:
-                out[c] = [float(x) if x is not None else None for x in row[f"p{i}"]]
-    if large:
-        long_df = unpivot_columns(df, [], large)
-        for r in exact_quantiles(long_df, ["column_name"], probs).collect():
+    if columns:
+        for r in exact_quantiles(unpivot_columns(df, [], columns), ["column_name"], probs).collect():
             out[r["column_name"]] = [r[f"q_{i}"] for i in range(len(probs))]
     return out
 

@@ -53,6 +53,7 @@ from kwlens.operators.explore import (
     spearman_matrix,
     zero_shares,
 )
+from kwlens.operators.stats import dense_ranks
 from kwlens.plans.consolidate import consolidated
 from kwlens.session import new_output_dir, work_dir
 
@@ -191,16 +192,9 @@ def bivariate(spark: SparkSession, base_dir: str, bins: int = 40) -> DataFrame:
 
 
 def competition_labels(df: DataFrame, name: str = "cluster") -> DataFrame:
-    """Label rows by the dense rank (0-based) of their competition value.
-
-    The distinct levels are few and bounded by one-hot encoding's category
-    cap; they are ranked on the driver and inlined as a literal map.
-    """
-    levels = sorted(r[0] for r in df.select("competition").where(F.col("competition").isNotNull()).distinct().limit(10001).collect())
-    if len(levels) > 10000:
-        raise ValueError("too many competition levels to use as labels")
-    mapping = F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(i))])
-    return df.withColumn(name, F.element_at(mapping, F.col("competition")).cast("int"))
+    """Label rows by the dense rank (0-based) of their competition value, for any number of levels."""
+    ranks = dense_ranks(df, "competition").select("competition", (F.col("dense_rank") - 1).alias(name))
+    return df.join(ranks, "competition", "left").select(*df.columns, name)
 
 
 def _points(spark: SparkSession, base_dir: str):

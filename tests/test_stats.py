@@ -9,12 +9,13 @@ def brute_ranks(values):
     return pd.Series(values).rank(method="average").to_numpy()
 
 
-@pytest.mark.parametrize("slice_rows,percentile_rows", [(1_000_000, 1_000_000), (1_000_000, 0), (7, 0)])
-def test_exact_quantiles_match_numpy(spark, slice_rows, percentile_rows, monkeypatch):
-    monkeypatch.setattr(stats, "SLICE_ROWS", slice_rows)
-    monkeypatch.setattr(stats, "PERCENTILE_ROWS", percentile_rows)
+# A coarse sketch leaves many values between the brackets, as on a large table.
+@pytest.mark.parametrize("accuracy", [10_000, 50])
+def test_exact_quantiles_match_numpy(spark, accuracy, monkeypatch):
+    monkeypatch.setattr(stats, "SKETCH_ACCURACY", accuracy)
+    monkeypatch.setattr(stats, "BRACKET", 4 / accuracy)
     rng = np.random.default_rng(3)
-    a = np.round(rng.lognormal(3, 2, 300), 1)
+    a = np.round(rng.lognormal(3, 2, 3000), 1)
     b = np.concatenate([np.zeros(200), rng.normal(0, 1, 57)])
     rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("a", None), ("c", None)]
     df = spark.createDataFrame(rows, "column_name string, value double")
@@ -44,13 +45,11 @@ def test_dense_ranks_strings(spark, monkeypatch):
     assert got == {w: i + 1 for i, w in enumerate(order)}
 
 
-def test_column_quantiles_paths_agree(spark, monkeypatch):
-    rng = np.random.default_rng(5)
-    x = rng.integers(0, 50, 400).astype(float)
+@pytest.mark.parametrize("n", [1, 2, 3, 7, 11, 400])
+def test_column_quantiles_match_numpy(spark, n):
+    x = np.random.default_rng(n).integers(0, 50, n).astype(float)
     df = spark.createDataFrame([(float(v), None) for v in x], "x double, y double")
-    fast = stats.column_quantiles(df, ["x", "y"], [0.5, 0.9])
-    monkeypatch.setattr(stats, "PERCENTILE_ROWS", 10)
-    slow = stats.column_quantiles(df, ["x", "y"], [0.5, 0.9])
-    np.testing.assert_allclose(fast["x"], np.quantile(x, [0.5, 0.9]))
-    np.testing.assert_allclose(slow["x"], np.quantile(x, [0.5, 0.9]))
-    assert fast["y"] == [None, None] and slow["y"] == [None, None]
+    probs = [0.1, 0.5, 0.9]
+    got = stats.column_quantiles(df, ["x", "y"], probs)
+    np.testing.assert_allclose(got["x"], np.quantile(x, probs), rtol=1e-12)
+    assert got["y"] == [None] * 3
