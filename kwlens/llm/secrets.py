@@ -37,7 +37,17 @@ ASSIGN = Rule(
 # A greedy run shorter than the least length cannot hold a longer match, so the length is in the pattern.
 ACCESS = Rule("access", 1, r"AKIA[A-Z0-9]{16,}")
 HEX = Rule("hex", 1, r"[0-9a-f]{24,}")
-PRIVATE_KEY = Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----")
+# The whole key, up to its end line. Where that is missing: header lines, lines of base64 and a short last one.
+# Line breaks may be written as \n, and lines may be quoted or indented. What repeats never gives back, so time is linear.
+PRIVATE_KEY = Rule(
+    "private_key",
+    2,
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:\s++[A-Z][A-Za-z-]{1,20}:\x20[^\n]*+)*+"
+    r"""(?:(?:\s|\\[nrt]|["'+,>])*+[A-Za-z0-9+/]{20,}+={0,2}+)++"""
+    r"""(?:["'+,\x20]*+(?:\r?\n|\\n)["'>\x20\t]*+[A-Za-z0-9+/]{1,19}+={0,2}+(?=["'\\]|[\x20\t]*+[\r\n]|$))?+)?+""",
+)
 RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY)
 
 LEDGER_SCHEMA = "blob string, kind string, version int, spans array<struct<start:bigint,end:bigint>>"

@@ -52,6 +52,28 @@ def test_secret_spans_and_ledger(spark):
     assert clean[0] == 'é [secret]" x' and clean[3] is None
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made up: random letters in the form of keys, none of them real.
+    rng = random.Random(9)
+    line = lambda n: "".join(rng.choice("ABCxyz019+/") for _ in range(n))
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join([line(64), line(64), line(10) + "=="])
+    texts = {
+        f"a\n{begin}\n{body}\n{end}\nb": "a\n[secret]\nb",
+        f"a {begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{body}\n{end} b": "a [secret] b",
+        f"a\n{begin}\n{body}\n\nNext part": "a\n[secret]\n\nNext part",
+        f"a\n{begin}\nProc-Type: 4,ENCRYPTED\n\n{body}": "a\n[secret]",
+        'k = "' + f"{begin}\n{body}\n{end}".replace("\n", "\\n") + '"': 'k = "[secret]"',
+        f"{begin}\n{body}\nmore words here\n{begin}\n{body}\n{end}\nb": "[secret]\nmore words here\n[secret]\nb",
+        f"The line {begin} opens a key.": "The line [secret] opens a key.",
+        begin + "\n" + "\n".join(line(64) for _ in range(20_000)) + "\nlast words": "[secret]\nlast words",
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "path int, text string")
+    ledger = secrets.scan_unseen(df, spark.createDataFrame([], secrets.LEDGER_SCHEMA))
+    clean = {r.path: r.text for r in secrets.redacted(secrets.path_findings(df, ledger)).collect()}
+    assert [clean[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_quality(spark, table):
     good = "Here a%d b%d c%d d%d e%d f%d end.\n"
     rows = [(1, "".join(good % ((i,) * 6) for i in range(9))), (2, "menu | home | about | shop\n" * 20), (3, None), (4, "same words again " * 40)]
