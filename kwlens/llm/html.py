@@ -9,6 +9,7 @@ article; all its text counts, short headings too, but for parts that say they ar
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,12 +24,19 @@ SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "if
 # Elements that are never part of an article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
-# Words of class names and ids that mark other things than the article.
+# What may stand in a head; anything else ends it, as its end tag may be left out.
+HEAD_PARTS = {"base", "link", "meta", "title", "noscript", "script", "style", "template"}
+# Class names and ids that mark other things than the article.
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus "
     "footer form header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside them in a name: "site-footer" marks a footer, "with-sidebar" no sidebar.
+PLACES = set(
+    "site page main global top bottom left right primary secondary post posts entry article articles links link list "
+    "area section block box bar container wrapper wrap inner".split()
+)
 # Elements that begin and end a block of text.
 BLOCKS = set(
     "address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -43,27 +51,43 @@ RADIUS = 2
 SPACE = re.compile(r"\s+")
 
 
+def names_aside(names: str) -> bool:
+    """Whether one of these class names or ids, taken whole, says that its element is not the article."""
+    words = (set(re.split(r"[^a-z]+", name)) - {""} for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split())
+    return any(not w.isdisjoint(ASIDE_NAMES) and w <= ASIDE_NAMES | PLACES for w in words)
+
+
 class PageLines(HTMLParser):
     """Collects the blocks of text of a page, each with its number of tags and its open containers."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, whether it is aside
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.open: list[tuple[str, int]] = []  # tag, number of the element
+        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
+        self.asides: set[int] = set()
+        # Elements that only a name or a form makes aside; both also stand around whole pages.
+        self.doubtful: set[int] = set()
+        self.titles: set[int] = set()
         self.text: list[str] = []
         self.tags = self.elements = self.silent = 0
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            aside = any(e[2] for e in self.open)
-            self.lines.append((text, self.tags, tuple(e[1] for e in self.open), aside))
+            self.lines.append((text, self.tags, tuple(e[1] for e in self.open)))
             self.tags = 0
         self.text = []
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+            self.silent -= 1
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
+        if tag not in HEAD_PARTS:
+            self.end_head()
         if tag in BLOCKS:
             self.end_line()
         if tag in VOID:
@@ -71,19 +95,22 @@ class PageLines(HTMLParser):
         if tag in SELF_CLOSING and self.open and self.open[-1][0] in SELF_CLOSING[tag]:
             self.open.pop()
         names = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
-        words = set(re.split(r"[^a-z]+", f"{names.get('class', '')} {names.get('id', '')}".lower()))
-        aside = (
-            tag in ASIDE
+        self.elements += 1
+        if (
+            (tag in ASIDE and tag != "form")
             or names.get("role", "").lower() in ASIDE_ROLES
             or "hidden" in names
             or names.get("aria-hidden") == "true"
-            or (tag not in ("html", "body") and not words.isdisjoint(ASIDE_NAMES))
-        )
-        self.elements += 1
-        self.open.append((tag, self.elements, aside))
+        ):
+            self.asides.add(self.elements)
+        elif tag == "form" or (tag not in ("html", "body") and names_aside(f"{names.get('class', '')} {names.get('id', '')}")):
+            self.doubtful.add(self.elements)
+        self.open.append((tag, self.elements))
         self.silent += tag in SILENT
         if tag in ARTICLES:
             self.articles.add(self.elements)
+        if tag == "h1":
+            self.titles.add(self.elements)
 
     def handle_startendtag(self, tag, attrs):
         # In HTML the slash of <div/> means nothing.
@@ -104,6 +131,8 @@ class PageLines(HTMLParser):
                     return
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not self.silent:
             self.text.append(data)
 
@@ -124,6 +153,22 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= (low + high) / 2
 
 
+def article_lines(parser: PageLines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines of a page that are not marked as something else.
+
+    A doubtful mark does not count on an element with most of the page's text, unless the page's
+    title stands outside: then it may be a long list of comments. Nor does it where nothing else is left.
+    """
+    lines = [line for line in parser.lines if parser.asides.isdisjoint(line[2])]
+    held = Counter()
+    for text, _, inside in lines:
+        held.update({e: len(text) for e in parser.doubtful.intersection(inside)})
+    total = sum(len(text) for text, _, _ in parser.lines)
+    titles = [inside for _, _, inside in parser.lines if not parser.titles.isdisjoint(inside)]
+    marked = {e for e, n in held.items() if n * 2 <= total or any(e not in inside for inside in titles)}
+    return [line for line in lines if marked.isdisjoint(line[2])] or lines
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: blocks in page order, one per line; empty for pages without text."""
     if not page:
@@ -132,14 +177,14 @@ def main_text(page: str | None) -> str:
     parser.feed(page)
     parser.close()
     parser.end_line()
-    lines = [line for line in parser.lines if not line[3]]
+    lines = article_lines(parser)
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
+    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     chosen = content_lines(ratios)
     # Content characters under each open element; the article is the innermost element with most of them.
     weight: dict[int, int] = {}
-    for (text, _, inside, _), good in zip(lines, chosen):
+    for (text, _, inside), good in zip(lines, chosen):
         if good:
             for element in inside:
                 weight[element] = weight.get(element, 0) + len(text)
@@ -147,7 +192,7 @@ def main_text(page: str | None) -> str:
     named = [e for e in parser.articles if weight.get(e, 0) * 2 > total]
     held = named or [e for e, w in weight.items() if w * 10 >= total * 9]
     region = max(held, default=None) if not named else min(named)
-    return "\n".join(text for text, _, inside, _ in lines if region is None or region in inside)
+    return "\n".join(text for text, _, inside in lines if region is None or region in inside)
 
 
 @F.pandas_udf(StringType())

@@ -95,6 +95,21 @@ def test_main_text():
     assert html.main_text("") == html.main_text(None) == html.main_text("<script>x</script>") == ""
 
 
+def test_main_text_despite_names_and_open_head():
+    text = "A first sentence of the article. " * 5
+    for page in (
+        f"<div class='content with-sidebar'><p>{text}</p></div>",
+        f"<body><h1>T</h1><article class='post comments-open'><p>{text}</p></article>",
+        f"<html><head><title>T</title><body><p>{text}</p></body></html>",
+        f"<head><meta charset=utf-8><p>{text}</p>",
+        f"<form id='page'><nav>Home</nav><h1></h1><p>{text}</p></form>",
+        f"<h1></h1><div class='widget'><p>{text}</p></div>",
+    ):
+        assert text.strip() in html.main_text(page)
+    page = f"<h1>Title</h1><p>{text}</p><div class='site-footer'>f</div><div id='postComments'><p>{text * 9}</p></div>"
+    assert html.main_text(page).splitlines()[-1] == text.strip()
+
+
 def test_leaks_allow_few_edits():
     item = "The quick brown fox jumps over the lazy dog while seven wizards box with jugs of ink"
     matcher = leaks.Matcher([(7, item), (8, None)])
