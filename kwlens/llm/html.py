@@ -3,7 +3,8 @@
 The standard library's parser streams a page's tags and text. Each block of text is one line; its
 text-to-tag ratio is smoothed over its neighbours, and a threshold between the low and the high
 ratios splits the page into navigation and content. The container with most of the content is the
-article; all its text counts, short headings too, but for parts that say they are something else.
+article, with what stands around it up to the first lists of links; all its text counts, short
+headings too, but for parts that say they are something else.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -46,6 +48,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # A new one of these ends an open one, as their end tags may be left out.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ARTICLES = {"article", "main"}
+# Elements that can hold a whole article, unlike a paragraph or a list item.
+CONTAINERS = ARTICLES | {"html", "body", "div", "section", "center", "form", "td"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Neighbours on each side that the smoothing looks at.
 RADIUS = 2
 SPACE = re.compile(r"\s+")
@@ -57,27 +62,37 @@ def names_aside(names: str) -> bool:
     return any(not w.isdisjoint(ASIDE_NAMES) and w <= ASIDE_NAMES | PLACES for w in words)
 
 
+class Line(NamedTuple):
+    text: str
+    tags: int
+    inside: tuple[int, ...]  # numbers of the open elements, from the outside in
+    heading: bool
+    linked: bool  # most of it is links
+
+
 class PageLines(HTMLParser):
-    """Collects the blocks of text of a page, each with its number of tags and its open containers."""
+    """Collects the blocks of text of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []  # tag, number of the element
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
         self.articles: set[int] = set()
+        self.containers: set[int] = set()
         self.asides: set[int] = set()
         # Elements that only a name or a form makes aside; both also stand around whole pages.
         self.doubtful: set[int] = set()
         self.titles: set[int] = set()
         self.text: list[str] = []
-        self.tags = self.elements = self.silent = 0
+        self.tags = self.elements = self.silent = self.linked = 0
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.lines.append((text, self.tags, tuple(e[1] for e in self.open)))
+            heading = any(e[0] in HEADINGS for e in self.open)
+            self.lines.append(Line(text, self.tags, tuple(e[1] for e in self.open), heading, self.linked * 2 > len(text)))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
@@ -109,6 +124,8 @@ class PageLines(HTMLParser):
         self.silent += tag in SILENT
         if tag in ARTICLES:
             self.articles.add(self.elements)
+        if tag in CONTAINERS:
+            self.containers.add(self.elements)
         if tag == "h1":
             self.titles.add(self.elements)
 
@@ -135,6 +152,8 @@ class PageLines(HTMLParser):
             self.end_head()
         if not self.silent:
             self.text.append(data)
+            if any(e[0] == "a" for e in self.open):
+                self.linked += len(data.strip())
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -153,20 +172,31 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= (low + high) / 2
 
 
-def article_lines(parser: PageLines) -> list[tuple[str, int, tuple[int, ...]]]:
+def article_lines(parser: PageLines) -> list[Line]:
     """The lines of a page that are not marked as something else.
 
     A doubtful mark does not count on an element with most of the page's text, unless the page's
     title stands outside: then it may be a long list of comments. Nor does it where nothing else is left.
     """
-    lines = [line for line in parser.lines if parser.asides.isdisjoint(line[2])]
+    lines = [line for line in parser.lines if parser.asides.isdisjoint(line.inside)]
     held = Counter()
-    for text, _, inside in lines:
-        held.update({e: len(text) for e in parser.doubtful.intersection(inside)})
-    total = sum(len(text) for text, _, _ in parser.lines)
-    titles = [inside for _, _, inside in parser.lines if not parser.titles.isdisjoint(inside)]
+    for line in lines:
+        held.update({e: len(line.text) for e in parser.doubtful.intersection(line.inside)})
+    total = sum(len(line.text) for line in parser.lines)
+    titles = [line.inside for line in parser.lines if not parser.titles.isdisjoint(line.inside)]
     marked = {e for e, n in held.items() if n * 2 <= total or any(e not in inside for inside in titles)}
-    return [line for line in lines if marked.isdisjoint(line[2])] or lines
+    return [line for line in lines if marked.isdisjoint(line.inside)] or lines
+
+
+def widened(region: int, lines: list[Line]) -> int:
+    """The widest element around ``region`` that adds no lines of links to it."""
+    around = next(line.inside for line in lines if region in line.inside)
+    linked = {e for line in lines if line.linked and region not in line.inside for e in line.inside}
+    for element in reversed(around[: around.index(region)]):
+        if element in linked:
+            break
+        region = element
+    return region
 
 
 def main_text(page: str | None) -> str:
@@ -180,19 +210,24 @@ def main_text(page: str | None) -> str:
     lines = article_lines(parser)
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
-    chosen = content_lines(ratios)
-    # Content characters under each open element; the article is the innermost element with most of them.
+    chosen = content_lines(np.array([len(line.text) / max(1, line.tags) for line in lines]))
+    # Content characters under each open element; the article is the innermost container with most of them.
     weight: dict[int, int] = {}
-    for (text, _, inside), good in zip(lines, chosen):
+    for line, good in zip(lines, chosen):
         if good:
-            for element in inside:
-                weight[element] = weight.get(element, 0) + len(text)
-    total = sum(len(line[0]) for line, good in zip(lines, chosen) if good)
+            for element in line.inside:
+                weight[element] = weight.get(element, 0) + len(line.text)
+    total = sum(len(line.text) for line, good in zip(lines, chosen) if good)
     named = [e for e in parser.articles if weight.get(e, 0) * 2 > total]
-    held = named or [e for e, w in weight.items() if w * 10 >= total * 9]
-    region = max(held, default=None) if not named else min(named)
-    return "\n".join(text for text, _, inside in lines if region is None or region in inside)
+    if named:
+        return "\n".join(line.text for line in lines if min(named) in line.inside)
+    held = [e for e, w in weight.items() if w * 10 >= total * 9 and e in parser.containers]
+    if not held:
+        return "\n".join(line.text for line in lines)
+    region = widened(max(held), lines)
+    # Beside lists of links, headings and long text still belong to the article.
+    also = lambda line, good: not line.linked and (good or line.heading)
+    return "\n".join(line.text for line, good in zip(lines, chosen) if region in line.inside or also(line, good))
 
 
 @F.pandas_udf(StringType())

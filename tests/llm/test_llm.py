@@ -110,6 +110,19 @@ def test_main_text_despite_names_and_open_head():
     assert html.main_text(page).splitlines()[-1] == text.strip()
 
 
+def test_main_text_without_article_element():
+    long, short = "Many words of text. " * 50, "A short last paragraph of fifty characters or so."
+    want = ["Title", long.strip(), short]
+    links = "<div><a>Home</a> <a>About</a></div>" * 3
+    page = f"<div><h1>Title</h1><p>{long}</p><p>{short}</p></div>"
+    assert html.main_text(page).splitlines() == want
+    assert html.main_text(f"<body>{links}{page}{links}</body>").splitlines() == want
+    # An introduction and a title beside the container of the body.
+    page = f"<h1>Title</h1><div><p>{short}</p></div><div><p>{long}</p><p>{long}</p></div>"
+    for whole in (f"<body><nav>Menu</nav>{page}</body>", f"<body>{links}<div>{page}</div>{links}</body>"):
+        assert html.main_text(whole).splitlines() == ["Title", short, long.strip(), long.strip()]
+
+
 def test_leaks_allow_few_edits():
     item = "The quick brown fox jumps over the lazy dog while seven wizards box with jugs of ink"
     matcher = leaks.Matcher([(7, item), (8, None)])
