@@ -39,9 +39,6 @@ SMALL_GROUP = 32
 # Larger groups first name only so many neighbours of each document, in order of size; the second search does the rest.
 NEIGHBOURS = 2
 
-# ``shared`` travels in the low bits of a number, and a mark of the whole set above it.
-SHARED_BITS = 12
-
 # Bytes of each shingle's hash that sets keep when two documents are compared.
 SET_BYTES = 5
 
@@ -138,9 +135,6 @@ def packed_signatures(n_buckets: int, shingle: int):
             copies = np.flatnonzero(~alone)
             leaders = np.concatenate([np.zeros(len(owner), np.int64), doc[leader[copies]]])
             size = np.concatenate([sizes[owner], np.zeros(len(copies), np.int64)]).astype(np.int32)
-            marks = np.zeros(len(sizes), np.uint64)
-            marks[sizes > 0] = np.bitwise_xor.reduceat(hashes, (ends - sizes)[sizes > 0]) if len(hashes) else 0
-            shared = np.minimum(shared, 2**SHARED_BITS - 1) + ((marks[owner] >> np.uint64(45)).astype(np.int64) << SHARED_BITS)
             shared = np.concatenate([shared, np.zeros(len(copies), np.int64)]).astype(np.int32)
             bucket = np.concatenate([signature, doc[copies].view(np.uint64)]) % np.uint64(n_buckets)
             # Within a bucket 32 bits tell signatures apart; a few false candidates do no harm.
@@ -176,15 +170,8 @@ def candidate_pairs(table: pa.Table) -> pa.Table:
     none, one = (lambda n: np.zeros(n, np.int64)), (lambda n: np.ones(n, np.int64))
     out = [(leader[copy], doc[copy], one(copy.sum()), none(copy.sum()), none(copy.sum()))]
     order = np.flatnonzero(~copy)
-    order = order[np.lexsort((doc[order], shared[order], size[order], signature[order]))]
-    signature, doc, size, mark = signature[order], doc[order], size[order], shared[order]
-    shared = mark & (2**SHARED_BITS - 1)
-    # Copies from different batches: each is compared with the one before it, and the first with all others.
-    again = np.flatnonzero((signature[1:] == signature[:-1]) & (size[1:] == size[:-1]) & (mark[1:] == mark[:-1])) + 1
-    out.append((doc[again - 1], doc[again], one(len(again)), shared[again].astype(np.int64), one(len(again))))
-    first = np.ones(len(doc), bool)
-    first[again] = False
-    signature, doc, size, shared = signature[first], doc[first], size[first], shared[first]
+    order = order[np.lexsort((doc[order], size[order], signature[order]))]
+    signature, doc, size, shared = signature[order], doc[order], size[order], shared[order]
     begins = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]])) if len(doc) else np.zeros(0, np.int64)
     counts = np.diff(np.append(begins, len(doc)))
     rank = np.arange(len(doc)) - np.repeat(begins, counts)
@@ -365,14 +352,28 @@ def links_apart(keyed: DataFrame, crowded: DataFrame, links: DataFrame, shingle:
     return dealt.groupBy("crowd", "one", "two").applyInPandas(connecting_links, "a long, b long")
 
 
+def exact_copies(hashed: DataFrame) -> DataFrame:
+    """Documents (doc, digest) with the text of a document ``first`` with a smaller id."""
+    hashed = settled(hashed.where("digest is not null"))
+    # Kept first, so that the join reads plain rows on both sides and a text with very many copies can be split.
+    repeated = settled(hashed.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"))
+    return settled(hashed.join(repeated.select("digest", "first"), "digest").where("doc <> first").select("doc", "digest", "first"))
+
+
 def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
     """Pairs ``a`` < ``b`` of document ids that link, enough of them to connect all that are connected."""
     keyed = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc"), whole(text).cast("binary").alias("text")
     )
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    # Texts without words are no copies of each other.
+    digest = F.when(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"), F.unhex(F.sha2("text", 256)))
+    hashed = keyed.withColumn("digest", digest)
+    copies = exact_copies(hashed.select("doc", "digest"))
+    # One document of each group of copies looks for others.
+    once = hashed.join(copies, ["doc", "digest"], "left_anti").select("doc", "text")
     found = settled(
-        keyed.mapInArrow(packed_signatures(1 + total // BUCKET_BYTES, shingle), PACKED)
+        once.mapInArrow(packed_signatures(1 + total // BUCKET_BYTES, shingle), PACKED)
         .groupBy("bucket")
         .applyInArrow(candidate_pairs, "a long, b long, hits long, shared long, small long")
         .groupBy("a", "b")
@@ -387,7 +388,8 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     unseen = F.col("small") * F.least(F.coalesce("unseen_a", F.lit(0)), F.coalesce("unseen_b", F.lit(0)))
     enough = F.col("hits") + unseen >= F.col("shared")
     pairs = settled(pairs.where(enough).select("a", "b", "hits"))
-    links = connecting(keyed, pairs, found.where("a <> b and shared = 0"), shingle)
+    known = found.where("a <> b and shared = 0").select("a", "b").union(copies.select("first", "doc"))
+    links = connecting(keyed, pairs, known, shingle)
     # Linked documents that no small group named share all their signatures in large ones.
     crowded = crowded.where("hits >= shared")
     if crowded.isEmpty():

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +184,31 @@ def test_near_duplicate_links(docs, table):
     assert components_of(sets, got) == components_of(sets, want)
 
 
+def test_similar_sets_of_one_size_hide_no_candidates():
+    """A document from the same template, with as many shingles, takes no shared signatures from another pair."""
+    template = " ".join(f"w{i}" for i in range(100))
+    text = lambda k: f"{template} " + " ".join(f"v{k}x{i}" for i in range(13))
+    near = text(3376).rsplit(" ", 12)[0] + " " + " ".join(f"u{i}" for i in range(12))
+
+    def candidates(*rows):
+        sent = []
+        for doc, t in rows:
+            batch = pa.RecordBatch.from_pydict({"doc": [doc], "text": [t.encode()]})
+            sent += neardup.packed_signatures(1, 5)(iter([batch]))
+        found = neardup.candidate_pairs(pa.Table.from_batches(sent)).to_pylist()
+        return {(r["a"], r["b"]): r["hits"] for r in found}
+
+    pair = (2, text(3376)), (3, near)
+    assert candidates((1, text(1219)), *pair)[2, 3] == candidates(*pair)[2, 3]
+
+
+def test_exact_copies_link(spark):
+    texts = ["one text of a few words here", "other", " \n", "one text of a few words here", " \n", None, "one text of a few words here"]
+    rows = [*enumerate(texts), (3, "a second text under the same id"), (7, "a second text under the same id")]
+    links = neardup.near_duplicate_links(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert components_of(range(8), [tuple(r) for r in links.collect()]) == {0: 0, 1: 1, 2: 2, 3: 0, 4: 4, 5: 5, 6: 0, 7: 0}
+
+
 def test_links_within_large_groups(spark, monkeypatch):
     """Chains of edits whose ends differ, all in groups too large to name every pair at once."""
     monkeypatch.setattr(neardup, "SMALL_GROUP", 3)
