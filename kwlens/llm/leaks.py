@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 # Edits allowed per character of an item.
 EDIT_SHARE = 0.05
-# Shorter items are too common to tell a leak from chance; they are matched without edits.
-MIN_EDITED_CHARS = 60
+# Items from this length on may always have one edit; shorter ones are too common to tell a leak from chance.
+MIN_EDITED_CHARS = 20
 # Characters of test items searched for in one pass over the documents.
 BLOCK_CHARS = 20_000_000
 
@@ -34,7 +34,7 @@ def plain(text: str) -> str:
 
 
 def edit_budget(item: str) -> int:
-    return int(len(item) * EDIT_SHARE) if len(item) >= MIN_EDITED_CHARS else 0
+    return max(1, int(len(item) * EDIT_SHARE)) if len(item) >= MIN_EDITED_CHARS else 0
 
 
 def pieces(item: str) -> list[tuple[int, str]]:

@@ -132,6 +132,12 @@ def test_leaks_allow_few_edits():
     assert matcher.spans("the quick brown fox and nothing else") == []
 
 
+def test_leaks_allow_one_edit_in_short_items():
+    matcher = leaks.Matcher([(1, "What is the capital of Peru?"), (2, "Who wrote it?")])
+    assert [(i, edits) for i, _, _, edits in matcher.spans("Quiz: what is the capitol of Peru? Lima.")] == [(1, 1)]
+    assert matcher.spans("What was the capitol of Peru? Who wrote in?") == []
+
+
 def test_mix_meets_budgets(table):
     rows = mixing.with_copies(table).collect()
     assert len(rows) == table.count()
