@@ -34,6 +34,11 @@ def normalize_name(c: Column | str) -> Column:
     return F.regexp_replace(cleaned, r"(?U)\s", "_")
 
 
+def plain_number(c: Column | str) -> Column:
+    """The double that a plain decimal number spells; null for any other text."""
+    return F.when(_col(c).rlike(_PLAIN_NUMBER), _col(c).try_cast("double"))
+
+
 def percent_to_proportion(c: Column | str) -> Column:
     """Percent text to a proportion: ``'12.5%'`` gives 0.125.
 

@@ -1,17 +1,16 @@
 from kwlens.operators.cleaning import column_mode, mark_categorical, null_audit, sparse_column_report
-from kwlens.sources.text_files import apply_null_tokens, infer_types
+from kwlens.sources.text_files import typed
 
 
 def test_null_tokens_and_types(spark):
     df = spark.createDataFrame(
-        [("1", "1.5", "true", "NA", "x"), ("2", "n/a", "False", None, "y"), ("", "2", "TRUE", "null", "NULL")],
-        "a string, b string, c string, d string, e string",
+        [("1", "1.5", "true", "NA", "x", "true"), ("2", "n/a", "false", None, "none", "True"), ("", "2", "true", "null", "NULL", "5d")],
+        "a string, b string, c string, d string, e string, f string",
     )
-    typed = infer_types(apply_null_tokens(df))
-    types = dict(typed.dtypes)
-    assert types == {"a": "bigint", "b": "double", "c": "boolean", "d": "double", "e": "string"}
-    rows = [tuple(r) for r in typed.collect()]
-    assert rows == [(1, 1.5, True, None, "x"), (2, None, False, None, "y"), (None, 2.0, True, None, None)]
+    found = typed(df)
+    assert dict(found.dtypes) == {"a": "bigint", "b": "double", "c": "boolean", "d": "double", "e": "string", "f": "string"}
+    rows = [tuple(r) for r in found.collect()]
+    assert rows == [(1, 1.5, True, None, "x", "true"), (2, None, False, None, "none", "True"), (None, 2.0, True, None, None, "5d")]
 
 
 def test_mark_categorical_keeps_values(spark):

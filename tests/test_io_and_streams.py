@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kwlens.sources.exports import read_table
-from kwlens.sources.text_files import planner_lines, read_planner_files, read_text_table, write_text_table
+from kwlens.sources.text_files import read_text_table, reload_table, write_text_table
 from kwlens.streaming.lines import consolidate_stream, read_line_table, upsert_lines
 
 
@@ -24,21 +24,17 @@ def test_text_round_trip(spark, scratch):
     assert back["plain"][0] == repr(1.5e-7)
 
 
-def test_planner_file_reader(spark, scratch):
-    # A made-up planner export written as UTF-16 with a BOM and CRLF line ends.
-    text = "Keyword Stats 2025-01-01\r\nJan 1, 2025 - Dec 31, 2025\r\n" \
-           "Keyword\tAvg. monthly searches\t\r\n" \
-           "red shoes\t100\t\r\n\"blue, \"\"hat\"\"\"\t50\t\r\n"
-    path = os.path.join(scratch, "Brand A.csv")
-    with open(path, "wb") as fh:
-        fh.write(text.encode("utf-16"))
-    catalogue, cells = read_planner_files(spark, [path])
-    cat = catalogue.collect()[0]
-    assert cat["preamble"] == ["Keyword Stats 2025-01-01", "Jan 1, 2025 - Dec 31, 2025"]
-    assert cat["raw_headers"][:2] == ["Keyword", "Avg. monthly searches"]
-    lines = planner_lines(catalogue, cells).groupBy("line_no").pivot("column_name").agg(F.first("value"))
-    got = {r["line_no"]: (r["keyword"], r["avg_monthly_searches"]) for r in lines.collect()}
-    assert got == {1: ("red shoes", "100"), 2: ('blue, "hat"', "50")}
+def test_reload_restores_types_and_values(spark, scratch):
+    # Made-up keywords with everything that a reader may take for a separator, a comment or a missing value.
+    texts = ["a, b", 'say "hi"', "multi\nline", "back\\slash\\", "  padded ", "#tag", "cr\rlf\r\nend", "'", '"', ",", "none", " nan ", "é\u00a0😀", "nan", "null", "", None]
+    rows = [(t, 130.0, i, 7 * i / 3 or None, i % 2 == 0, None, "1" if i else "x", 1e300 if i else 1e-9) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "keyword string, whole double, n int, `part.x` double, flag boolean, gone string, mixed string, big double")
+    write_text_table(df.repartition(3), f"{scratch}/out")
+    back = reload_table(spark, f"{scratch}/out")
+    assert [t for _, t in back.dtypes] == ["string", "double", "bigint", "double", "boolean", "double", "string", "double"]
+    missing = ("nan", "null", "", None)
+    expected = [(None if r[0] in missing else r[0], *r[1:]) for r in rows]
+    assert sorted((tuple(r) for r in back.collect()), key=lambda r: r[2]) == expected
 
 
 def _split_lines(spark, data_dir, folder):
