@@ -25,9 +25,7 @@ from kwlens.operators.cluster import (
     calinski_harabasz,
     cluster_profile,
     covariance_matrix,
-    elbow_sweep,
     explained_variance,
-    fit_kmeans,
     lloyd,
     principal_components,
     project,
@@ -53,6 +51,7 @@ from kwlens.operators.explore import (
     spearman_matrix,
     zero_shares,
 )
+from kwlens.operators.kmeans import fit_together
 from kwlens.operators.stats import dense_ranks
 from kwlens.plans.consolidate import consolidated
 from kwlens.session import new_output_dir, work_dir
@@ -298,16 +297,42 @@ def pca_variance(spark: SparkSession, base_dir: str, n_components: int = 3) -> D
 def segment(df: DataFrame, features, k: int = 4, n_init: int = 10) -> DataFrame:
     """Fit k-means on the given (already scaled) features and label rows,
     numbering clusters by ascending centre in feature order."""
-    centers = fit_kmeans(df, features, k=k, n_init=n_init)
+    centers = fit_together(df, features, [k], n_init)[k].centers
     return assign(df, features, centers, "cluster", relabel_order(centers))
 
 
+def cluster_quality(df: DataFrame, features, label: str) -> DataFrame:
+    """Every quality measure of a partition in one row: n_rows, n_clusters, inertia, silhouette, band
+    and calinski_harabasz, all exact over all rows and all pairs of rows."""
+    features = list(features)
+    n, k, ch = calinski_harabasz(df, features, label)
+    _, _, silhouette = silhouette_exact(df, features, label)
+    spread = df.groupBy(label).agg(*(F.var_pop(c) * F.count(F.lit(1)) for c in features)).drop(label)
+    inertia = spread.agg(*(F.sum(F.col(f"`{c}`")) for c in spread.columns)).first()
+    return df.sparkSession.createDataFrame(
+        [(n, k, float(sum(inertia)), silhouette, quality_band(silhouette), ch)],
+        "n_rows long, n_clusters int, inertia double, silhouette double, band string, calinski_harabasz double",
+    )
+
+
+def keyword_segment_quality(spark: SparkSession, base_dir: str, k: int = 4, n_init: int = 10, out_dir: str | None = None) -> DataFrame:
+    """How good the k-means segments of the core metrics are.
+
+    Writes the labels that were measured, so every figure can be checked against them.
+    """
+    df = _table(spark, base_dir)
+    metrics = _metrics(df)
+    z, _ = standardize(df, metrics)
+    path = f"{out_dir or new_output_dir(spark, 'segment_quality')}/labels"
+    segment(z, metrics, k, n_init).select("keyword", "cluster", *metrics).write.parquet(path)
+    return cluster_quality(spark.read.parquet(path), metrics, "cluster")
+
+
 def keyword_segments(spark: SparkSession, base_dir: str, k: int = 4, n_init: int = 10, out_dir: str | None = None) -> DataFrame:
     """k-means segments of the standardised core metrics.
 
     Writes the labelled table and the cluster profile, and reports silhouette,
-    band and Calinski-Harabasz of the fitted labels (the silhouette
-    compares a sample of 10,000 keywords with all; with fewer it is exact).
+    band and Calinski-Harabasz of the fitted labels, exact over all keywords.
     Returns the labelled consolidated table.
     """
     df = _table(spark, base_dir)
@@ -320,14 +345,7 @@ def keyword_segments(spark: SparkSession, base_dir: str, k: int = 4, n_init: int
     labelled.drop(*zcols.values()).write.mode("overwrite").parquet(f"{out}/labelled")
     result = spark.read.parquet(f"{out}/labelled")
     cluster_profile(result, "cluster", double_columns(result, exclude=("cluster",))).write.mode("overwrite").parquet(f"{out}/profile")
-    scored = labelled.select("keyword", "cluster", *zcols.values())
-    n, kk, ch = calinski_harabasz(scored, list(zcols.values()), "cluster")
-    n_sampled, sil = silhouette_sampled(scored, list(zcols.values()), "cluster", "keyword")
-    method = "exact" if n_sampled == n else "sampled"
-    spark.createDataFrame(
-        [(n, kk, sil, quality_band(sil), method, ch)],
-        "n_rows bigint, n_clusters int, silhouette double, band string, silhouette_method string, calinski_harabasz double",
-    ).write.mode("overwrite").parquet(f"{out}/quality")
+    cluster_quality(labelled, list(zcols.values()), "cluster").write.mode("overwrite").parquet(f"{out}/quality")
     z.unpersist()
     return result
 
@@ -355,12 +373,15 @@ def keyword_segments_pca(spark: SparkSession, base_dir: str, k: int = 4, n_init:
 
 
 def kmeans_elbow(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int = 10, n_init: int = 10) -> DataFrame:
-    """Inertia of k-means on the standardised core metrics for each k in a range."""
+    """Inertia of k-means on the standardised core metrics for each k in a range, both ends included
+    and at most 50: the numbers behind an elbow chart. It does not choose k."""
+    if not 1 <= k_min <= k_max <= 50:
+        raise ValueError("the range must satisfy 1 <= k_min <= k_max <= 50")
     df = _table(spark, base_dir)
     metrics = _metrics(df)
     z, _ = standardize(df, metrics)
-    rows = elbow_sweep(z.select(*metrics), metrics, k_min, k_max, n_init)
-    return spark.createDataFrame(rows, "k int, inertia double")
+    fits = fit_together(z, metrics, range(k_min, k_max + 1), n_init)
+    return spark.createDataFrame([(k, fit.inertia) for k, fit in fits.items()], "k int, inertia double").orderBy("k")
 
 
 def kmeans_from_fixed_start(spark: SparkSession, base_dir: str, k: int = 4, max_steps: int = 300) -> DataFrame:

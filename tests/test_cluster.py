@@ -5,7 +5,6 @@ from kwlens.operators.cluster import (
     assign,
     calinski_harabasz,
     covariance_matrix,
-    fit_kmeans,
     lloyd,
     principal_components,
     quality_band,
@@ -14,6 +13,7 @@ from kwlens.operators.cluster import (
     silhouette_sampled,
     standardize,
 )
+from kwlens.operators.kmeans import fit_together
 
 
 def four_points(spark):
@@ -67,7 +67,9 @@ def test_kmeans_recovers_blobs_and_is_a_fixed_point(spark):
     centers = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
     pts = np.concatenate([c + rng.normal(0, 0.5, (25, 2)) for c in centers])
     df = spark.createDataFrame([(float(x), float(y)) for x, y in pts], "x double, y double")
-    fitted = fit_kmeans(df, ["x", "y"], k=4, n_init=2)
+    fits = fit_together(df, ["x", "y"], [1, 4], n_init=2)
+    fitted = fits[4].centers
+    assert fits[1].inertia == pytest.approx(((pts - pts.mean(axis=0)) ** 2).sum())
     labelled = assign(df, ["x", "y"], fitted).toPandas()
     means = labelled.groupby("cluster")[["x", "y"]].mean().to_numpy()
     assert labelled["cluster"].nunique() == 4
