@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kwlens.operators.stats import average_ranks, clean_float, exact_quantiles, unpivot_columns
@@ -321,49 +323,129 @@ def histogram(
     return out
 
 
+def kernel_sums(df: DataFrame, grids: dict[tuple, tuple[float, float, float]], group: str | None = None, points: int = 200) -> DataFrame:
+    """Sums of Gaussian kernels over the rows of each column (and group), on a grid per series.
+
+    ``grids`` holds (lowest, highest, bandwidth) by (column,) or (column, group value). Each task adds
+    up its rows in one array per series, so ``points`` sums per series and task are all that moves.
+    Columns: series (position in ``grids``), point, x, total = sum of exp(-(x - value)² / (2 bandwidth²)).
+    """
+    series = list(grids)
+    columns = list(dict.fromkeys(key[0] for key in series))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(series), points))
+        for batch in batches:
+            groups = np.array(batch["group"].to_pylist(), object) if group else None
+            for i, (column, *value) in enumerate(series):
+                values = batch[f"x{columns.index(column)}"].to_numpy(zero_copy_only=False)
+                values = values[~np.isnan(values) & (groups == value[0] if group else True)]
+                low, high, width = grids[series[i]]
+                grid = np.linspace(low, high, points)
+                # Equal values share their kernel.
+                values, counts = np.unique(values, return_counts=True)
+                for part in np.array_split(np.arange(len(values)), max(1, len(values) // 1000)):
+                    totals[i] += counts[part] @ np.exp(-0.5 * ((grid - values[part, None]) / width) ** 2)
+        index = np.repeat(np.arange(len(series)), points), np.tile(np.arange(points), len(series))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, index), pa.array(totals.ravel())], ["series", "point", "total"])
+
+    ids = [F.col(group).alias("group")] if group else []
+    rows = df.select(*ids, *(F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)))
+    sums = rows.mapInArrow(run, "series long, point long, total double").groupBy("series", "point").agg(F.sum("total").alias("total"))
+    ends = F.array(*(F.array(F.lit(float(low)), F.lit(float(high))) for low, high, _ in grids.values()))
+    low, high = F.get(F.get(ends, "series"), F.lit(0)), F.get(F.get(ends, "series"), F.lit(1))
+    return sums.select("series", "point", (low + F.col("point") * (high - low) / (points - 1)).alias("x"), "total")
+
+
 def density_curve(df: DataFrame, columns: Sequence[str], bins: dict[str, int] | int = 40, points: int = 200) -> DataFrame:
     """Gaussian kernel density of each column on a grid of ``points`` values
     from min to max, with Scott's bandwidth s·n^(−1/5); ``count_scaled`` turns
     the density into histogram counts (× n × bin width).
 
-    Values are reduced to (value, count) first; each distinct value then
-    contributes to every grid point, summed with partial aggregation.
     Columns: metric, point, x, density, count_scaled.
     """
-    spark = df.sparkSession
-    columns = list(columns)
-    mom = moments(df, columns)
-    params = {}
-    for c in columns:
-        m = mom[c]
+    grids, factors = {}, []
+    for c, m in moments(df, columns).items():
         if m["count"] < 2 or m["min"] == m["max"]:
             continue
-        n, s = m["count"], m["std"]
-        h = s * n ** (-0.2)
+        width = m["std"] * m["count"] ** (-0.2)
+        grids[c,] = (m["min"], m["max"], width)
         nbins = bins if isinstance(bins, int) else bins[c]
-        width = (m["max"] - m["min"]) / nbins
-        params[c] = (n, h, m["min"], m["max"], width)
-    if not params:
-        return spark.createDataFrame([], "metric string, point int, x double, density double, count_scaled double")
-    long_df = unpivot_columns(df, [], list(params), "metric", "value").where(F.col("value").isNotNull())
-    vc = long_df.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("cnt"))
-
-    def pmap(idx: int):
-        pairs = [x for c, p in params.items() for x in (F.lit(c), F.lit(p[idx]))]
-        return F.element_at(F.create_map(*pairs), F.col("metric"))
-
-    grid = vc.select(
-        "metric", "value", "cnt", pmap(1).alias("h"), pmap(2).alias("lo"), pmap(3).alias("hi"),
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-    ).withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
-    z = (F.col("x") - F.col("value")) / F.col("h")
-    sums = grid.groupBy("metric", "point", "x").agg(F.sum(F.col("cnt") * F.exp(-0.5 * z * z)).alias("_k"))
-    return sums.select(
-        "metric",
+        density = 1 / (m["count"] * width * SQRT_2PI)
+        factors.append((c, density, density * m["count"] * (m["max"] - m["min"]) / nbins))
+    if not grids:
+        return df.sparkSession.createDataFrame([], "metric string, point int, x double, density double, count_scaled double")
+    of_series = F.get(F.array(*(F.struct(*(F.lit(v) for v in f)) for f in factors)), "series")
+    return kernel_sums(df, grids, points=points).withColumn("f", of_series).select(
+        F.col("f.col1").alias("metric"),
         F.col("point").cast("int").alias("point"),
         "x",
-        (F.col("_k") / (pmap(0) * pmap(1) * F.lit(SQRT_2PI))).alias("density"),
-        (F.col("_k") / (pmap(1) * F.lit(SQRT_2PI)) * pmap(4)).alias("count_scaled"),
+        (F.col("total") * F.col("f.col2")).alias("density"),
+        (F.col("total") * F.col("f.col3")).alias("count_scaled"),
+    )
+
+
+def pair_matrix(df: DataFrame, columns: Sequence[str], group: str | None = None, bins: int = 40, points: int = 200) -> DataFrame:
+    """The table behind a pair plot of two or more columns, split by ``group`` if given.
+
+    Each pair has one row per group and non-empty bin pair: ``value`` rows lie in bins ``x_pos`` and
+    ``y_pos``, whose lower edges are ``x_at`` and ``y_at``; all groups share the edges. Where ``y`` is ``x``,
+    the diagonal, the rows of a group draw a density curve from three bandwidths below its least value
+    to three above its greatest: ``value`` at ``x_at``, scaled so that a curve's area is the group's share of
+    all values. A group without two different values has no curve. Without ``group``, the diagonal is a histogram.
+    Columns: x, y, [group,] x_pos, y_pos, x_at, y_at, value. Rows without a group are left out.
+    """
+    columns = list(columns)
+    if len(columns) < 2:
+        raise ValueError(f"a pair matrix needs two columns or more, not {len(columns)}")
+    rows = df.where(F.col(group).isNotNull()) if group else df
+    ids = [group] if group else []
+    pairs = list(itertools.combinations(columns, 2))
+    bounds = pair_bounds(rows, pairs)
+
+    def edge(axis: int, position: str) -> Column:
+        steps = [x for pair, b in bounds.items() for x in (F.lit("\0".join(pair)), F.array(*map(F.lit, bin_edges(*b[axis], bins))))]
+        start_and_width = F.element_at(F.create_map(*steps), F.concat_ws("\0", "x", "y"))
+        return F.get(start_and_width, F.lit(0)) + (F.col(position) - 1) * F.get(start_and_width, F.lit(1))
+
+    counts = bivariate_bins(rows, pairs, bins, group, bounds)
+    shape = ["x", "y", *ids, "x_pos", "y_pos", "x_at", "y_at", "value"]
+    beside = counts.withColumnsRenamed({"x_bin": "x_pos", "y_bin": "y_pos"}).withColumn("value", F.col("count").cast("double"))
+    if bounds:
+        beside = beside.withColumns({"x_at": edge(0, "x_pos"), "y_at": edge(1, "y_pos")}).select(shape)
+    else:
+        nothing = F.lit(None).cast("double")
+        beside = beside.withColumns({"x_at": nothing, "y_at": nothing}).select(shape)
+    nothing = F.lit(None).cast("double").alias("y_at")
+    if not group:
+        bars = histogram(df, columns, bins)
+        own = bars.select(F.col("metric").alias("x"), F.col("metric").alias("y"), F.col("bin").alias("x_pos"), F.lit(0).alias("y_pos"), F.col("lo").alias("x_at"), nothing, F.col("count").cast("double").alias("value"))
+        return beside.unionByName(own)
+    measured = rows.groupBy(group).agg(
+        *(f(F.col(c).cast("double")).alias(f"{name}{i}") for i, c in enumerate(columns) for name, f in (("n", F.count), ("s", F.stddev_samp), ("lo", F.min), ("hi", F.max)))
+    ).collect()
+    grids, factors = {}, []
+    for i, c in enumerate(columns):
+        n = sum(r[f"n{i}"] for r in measured)
+        for r in measured:
+            if r[f"n{i}"] > 1 and r[f"lo{i}"] < r[f"hi{i}"]:
+                width = r[f"s{i}"] * r[f"n{i}"] ** (-0.2)
+                grids[c, r[group]] = (r[f"lo{i}"] - 3 * width, r[f"hi{i}"] + 3 * width, width)
+                factors.append(F.struct(F.lit(c), F.lit(r[group]).cast(df.schema[group].dataType), F.lit(1 / (n * width * SQRT_2PI))))
+    if not grids:
+        return beside
+    curves = kernel_sums(rows, grids, group, points).withColumn("f", F.get(F.array(*factors), "series"))
+    return beside.unionByName(
+        curves.select(
+            F.col("f.col1").alias("x"),
+            F.col("f.col1").alias("y"),
+            F.col("f.col2").alias(group),
+            F.col("point").cast("int").alias("x_pos"),
+            F.lit(0).alias("y_pos"),
+            F.col("x").alias("x_at"),
+            nothing,
+            (F.col("total") * F.col("f.col3")).alias("value"),
+        )
     )
 
 
@@ -397,27 +479,29 @@ def zero_shares(df: DataFrame, columns: Sequence[str], threshold: float = 0.30)
     return df.sparkSession.createDataFrame(rows, "column_name string, zero_share double, flagged boolean")
 
 
-def bivariate_bins(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 40, group: str | None = None) -> DataFrame:
-    """2-D bin counts per column pair over rows where both are present, edges
-    from those rows. With ``group``, counts are split by it on shared edges.
-    Columns: x, y, [group,] x_bin, y_bin, count (non-empty bins only)."""
-    spark = df.sparkSession
-    pairs = list(pairs)
+def pair_bounds(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> dict[tuple, tuple]:
+    """Least and greatest value of both columns of each pair, over rows that have both; pairs without any are left out."""
     aggs = []
     for k, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, yb = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.min(F.when(both, xa)).alias(f"xl{k}"), F.max(F.when(both, xa)).alias(f"xh{k}"),
-            F.min(F.when(both, yb)).alias(f"yl{k}"), F.max(F.when(both, yb)).alias(f"yh{k}"),
-        ]
-    row = df.agg(*aggs).first()
+        aggs += [f(F.when(both, F.col(c).cast("double"))).alias(f"{side}{k}") for side, c, f in (("xl", a, F.min), ("xh", a, F.max), ("yl", b, F.min), ("yh", b, F.max))]
+    row = df.agg(*aggs).first() if aggs else {}
+    return {
+        pair: ((row[f"xl{k}"], row[f"xh{k}"]), (row[f"yl{k}"], row[f"yh{k}"])) for k, pair in enumerate(pairs) if row[f"xl{k}"] is not None
+    }
+
+
+def bivariate_bins(
+    df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 40, group: str | None = None, bounds: dict[tuple, tuple] | None = None
+) -> DataFrame:
+    """2-D bin counts per column pair over rows where both are present, edges
+    from those rows (``bounds``, as :func:`pair_bounds` gives them). With ``group``, counts are split by it on shared edges.
+    Columns: x, y, [group,] x_bin, y_bin, count (non-empty bins only)."""
+    spark = df.sparkSession
+    bounds = pair_bounds(df, list(pairs)) if bounds is None else bounds
     entries = []
-    for k, (a, b) in enumerate(pairs):
-        if row[f"xl{k}"] is None:
-            continue
-        xe = bin_edges(row[f"xl{k}"], row[f"xh{k}"], bins)
-        ye = bin_edges(row[f"yl{k}"], row[f"yh{k}"], bins)
+    for (a, b), (x_range, y_range) in bounds.items():
+        xe, ye = bin_edges(*x_range, bins), bin_edges(*y_range, bins)
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         entries.append(
             F.when(both, F.struct(

@@ -45,6 +45,7 @@ from kwlens.operators.explore import (
     long_tail_flags,
     moments,
     numeric_summary,
+    pair_matrix,
     pearson_matrix,
     preview,
     schema_report,
@@ -260,6 +261,13 @@ def cluster_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     return h.select("metric", "cluster", "bin", "count")
 
 
+def pair_plot(spark: SparkSession, base_dir: str, include=None, exclude=()) -> DataFrame:
+    """The table behind a pair plot of the core metrics by competition level: binned counts of every
+    pair, and a density curve of every metric. ``include`` and ``exclude`` choose among the metrics."""
+    df = competition_labels(_table(spark, base_dir))
+    return pair_matrix(df, [c for c in include or _metrics(df) if c not in exclude], "cluster")
+
+
 # --- standardisation, PCA and k-means ----------------------------------------
 
 
