@@ -158,6 +158,27 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _matrix(df.sparkSession, columns, values)
 
 
+def _pair_sums(df: DataFrame, center: float) -> tuple[np.ndarray, ...]:
+    """Over the rows where both columns i and j of ``df`` are present, by (i, j): their number, the sums of i and of
+    i², and the sum of i·j, of values less ``center``. Each task returns one row per column."""
+    size = len(df.columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, 4, size))
+        for batch in batches:
+            rows = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - center
+            there = (~np.isnan(rows)).astype(float)
+            rows = np.nan_to_num(rows)
+            total += np.stack([there.T @ there, rows.T @ there, (rows * rows).T @ there, rows.T @ rows], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int64()), pa.array(total.reshape(size, -1).tolist())], ["i", "sums"])
+
+    entries = df.mapInArrow(run, "i long, sums array<double>").select("i", F.posexplode("sums").alias("place", "value"))
+    out = np.zeros((size, 4 * size))
+    for i, place, value in entries.groupBy("i", "place").agg(F.sum("value")).collect():
+        out[i, place] = value
+    return tuple(out.reshape(size, 4, size).swapaxes(0, 1))
+
+
 def spearman_matrix(df: DataFrame, columns: Sequence[str], key: str = "keyword") -> DataFrame:
     """Spearman correlation of every ordered pair: Pearson on average ranks
     taken over the rows where both values are present.
@@ -189,12 +210,17 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str], key: str = "keyword")
     ranks = average_ranks(long_df, ["series"], "value")
     ranked = long_df.join(ranks, ["series", "value"])
     ids = sorted(series)
-    wide = ranked.groupBy(key).pivot("series", ids).agg(F.first("rank"))
-    row = wide.agg(
-        *[_pair_corr(F.col(f"`{sa}`"), F.col(f"`{sb}`")).alias(f"c{i}_{j}") for (i, j), (sa, sb) in pair_series.items()],
-        *[F.count(F.col(f"`{columns[i]}`")).alias(f"n{i}") for i in range(len(columns)) if columns[i] in ids],
-    ).first()
-    values = {k: clean_float(row[f"c{k[0]}_{k[1]}"]) for k in pair_series}
+    wide = ranked.groupBy(key).pivot("series", ids).agg(F.first("rank")).drop(key)
+    n, x, xx, xy = _pair_sums(wide, (df.count() + 1) / 2)
+    values = {}
+    for pair, (sa, sb) in pair_series.items():
+        i, j = ids.index(sa), ids.index(sb)
+        count = n[i, j]
+        spread = [count * xx[p, q] - x[p, q] ** 2 for p, q in ((i, j), (j, i))]
+        # What is left of a constant column is rounding.
+        varies = count > 1 and spread[0] > 1e-12 * count * xx[i, j] and spread[1] > 1e-12 * count * xx[j, i]
+        corr = float((count * xy[i, j] - x[i, j] * x[j, i]) / math.sqrt(spread[0] * spread[1])) if varies else None
+        values[pair] = corr
     # Diagonal: 1 when the column has at least two values and is not constant.
     diag = df.agg(*[(F.min(c) < F.max(c)).alias(f"d{i}") for i, c in enumerate(columns)],
                   *[F.count(F.col(c)).alias(f"k{i}") for i, c in enumerate(columns)]).first()

@@ -344,6 +344,18 @@ def csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     return read_text_table(spark, path)
 
 
+def enriched_reload(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The enriched keywords written as text and read back, with missing values and types found
+    from the text alone, as a user who reopens an export gets them. Writes the export and its ``types``."""
+    from kwlens.sources.text_files import reload_table, write_text_table
+
+    out = _out(spark, out_dir, "enriched_csv")
+    write_text_table(keyword_enrichment(spark, base_dir, f"{out}/table"), f"{out}/csv")
+    table = reload_table(spark, f"{out}/csv")
+    spark.createDataFrame(table.dtypes, "column_name string, type string").coalesce(1).write.parquet(f"{out}/types")
+    return table
+
+
 def keyword_count_estimate(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact line count and approximate distinct keywords per brand key
     (HyperLogLog++ with relative standard deviation ``rsd``)."""
