@@ -53,6 +53,10 @@ RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY)
 LEDGER_SCHEMA = "blob string, kind string, version int, spans array<struct<start:bigint,end:bigint>>"
 
 
+# Slots that contents fall into by hash; a list of slots is small enough to send to every executor.
+SLOTS = 2**20
+
+
 def blob_id(text: Column) -> Column:
     """The address of a content."""
     return F.sha2(text, 256)
@@ -131,11 +135,16 @@ def path_findings(versions: DataFrame, ledger: DataFrame, rules=RULES, text: str
     # Kept first, so that the join below reads plain rows on both sides and a content with very many paths can be split.
     found = settled(found)
     empty = F.array().cast(found.schema["__findings"].dataType)
+    blob = blob_id(whole(text))
+    marked = versions.drop("findings").withColumns({"__blob": blob, "__slot": F.pmod(F.xxhash64(blob), F.lit(SLOTS))})
+    # Contents without findings stay where they are, but for those that share a slot with one that has some.
+    slots = F.broadcast(found.select(F.pmod(F.xxhash64("__blob"), F.lit(SLOTS)).alias("__slot")).distinct())
+    joined = marked.join(slots, "__slot", "left_semi").join(found, "__blob", "left")
     return (
-        versions.withColumn("__blob", blob_id(whole(text)))
-        .join(found, "__blob", "left")
-        .withColumn("findings", F.coalesce("__findings", empty))
-        .drop("__blob", "__findings")
+        marked.join(slots, "__slot", "left_anti")
+        .withColumn("findings", empty)
+        .unionByName(joined.withColumn("findings", F.coalesce("__findings", empty)).drop("__findings"))
+        .drop("__blob", "__slot")
     )
 
 
