@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from kwlens.llm.batches import WordRuns, batches, mixed
 from kwlens.llm.components import components
+from kwlens.llm.idfilter import as_column, may_be_in, where_id
 from kwlens.llm.text import settled, whole
 
 SHINGLE = 5
@@ -195,16 +196,16 @@ def candidate_pairs(table: pa.Table) -> pa.Table:
 
 
 def open_cells(shingle: int):
-    """A function from (doc, part, text) to one row per signature, with what is needed to pair documents by it."""
+    """A function from (doc, text) to one row per signature, with what is needed to pair documents by it."""
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
-        for kept, data, counts in batches(rows, 2, lower=True):
+        for kept, data, counts in batches(rows, 1, lower=True):
             hashes, sizes = shingle_sets(data, counts, shingle)
             signature, owner, shared = signatures(hashes, sizes, CLOSE_SPARE)
-            doc, part = (np.array([r[k] for r in kept], np.int64)[owner] for k in (0, 1))
-            columns = (signature.view(np.int64), doc, part, sizes[owner], shared)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "doc", "part", "size", "shared"])
+            doc = np.array([r[0] for r in kept], np.int64)[owner]
+            columns = (signature.view(np.int64), doc, sizes[owner], shared)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "doc", "size", "shared"])
 
     return run
 
@@ -240,10 +241,16 @@ def as_sets(shingle: int):
     return run
 
 
+def sets_of(keyed: DataFrame, needed: DataFrame, shingle: int) -> DataFrame:
+    """Shingle sets (doc, set) of the documents ``needed`` (doc). Sets are made where the texts are, which stay there."""
+    sets = keyed.select("doc", "text").mapInArrow(where_id(may_be_in(needed), as_sets(shingle)), "doc long, set binary")
+    return sets.join(needed, "doc", "left_semi")
+
+
 def linked(keyed: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = settled(keyed.join(needed, "doc", "left_semi").mapInArrow(as_sets(shingle), "doc long, set binary"))
+    sets = settled(sets_of(keyed, settled(needed), shingle))
     side = lambda name: sets.select(F.col("doc").alias(name), F.col("set").alias(f"set_{name}"))
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInPandas(similar, "a long, b long")
 
@@ -318,10 +325,10 @@ def links_apart(keyed: DataFrame, crowded: DataFrame, links: DataFrame, shingle:
     """
     parts = components(links).select(F.col("node").alias("doc"), "component")
     placed = settled(crowded.select("doc").join(parts, "doc", "left").select("doc", F.coalesce("component", "doc").alias("part")))
-    cells = keyed.join(placed, "doc").select("doc", "part", "text").mapInArrow(
-        open_cells(shingle), "signature long, doc long, part long, size long, shared long"
+    cells = keyed.select("doc", "text").mapInArrow(
+        where_id(may_be_in(placed.select("doc")), open_cells(shingle)), "signature long, doc long, size long, shared long"
     )
-    # Signatures within one component have nothing to add; they end in the partial aggregate of each task.
+    cells = cells.join(placed, "doc")
     groups = cells.groupBy("signature").agg(F.count("*").alias("n"), F.min("part").alias("lo"), F.max("part").alias("hi"))
     torn = settled(groups.where("lo < hi").select("signature", "n"))
     # Pairs that link share ``shared`` signatures, so one of them is not among the ``shared`` - 1 most frequent of either end.
@@ -338,7 +345,8 @@ def links_apart(keyed: DataFrame, crowded: DataFrame, links: DataFrame, shingle:
     crowds = components(met.select(F.col("doc").alias("a"), F.col("first").alias("b")))
     member = crowds.select(F.col("node").alias("doc"), F.col("component").alias("crowd"))
     member = member.union(member.select(F.col("crowd").alias("doc"), "crowd").distinct())
-    sets = keyed.join(member.select("doc"), "doc", "left_semi").mapInArrow(as_sets(shingle), "doc long, set binary")
+    member = settled(member)
+    sets = sets_of(keyed, member.select("doc"), shingle)
     # Of equal sets in one component, one stands for all.
     once = sets.join(member, "doc").join(placed, "doc").groupBy("crowd", "part", "set").agg(F.min("doc").alias("doc"))
     once = settled(once.withColumn("weight", F.greatest(F.octet_length("set") / SET_BYTES, F.lit(LEAST_WEIGHT))))
@@ -370,10 +378,13 @@ def near_duplicate_links(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     digest = F.when(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"), F.unhex(F.sha2("text", 256)))
     hashed = keyed.withColumn("digest", digest)
     copies = exact_copies(hashed.select("doc", "digest"))
-    # One document of each group of copies looks for others.
-    once = hashed.join(copies, ["doc", "digest"], "left_anti").select("doc", "text")
+    # One document of each group of copies looks for others. Only what may be a copy has to be joined.
+    copied = may_be_in(copies.select("doc"))
+    first = hashed.where(as_column(copied, "doc")).join(copies, ["doc", "digest"], "left_anti").select("doc", "text")
+    signed = packed_signatures(1 + total // BUCKET_BYTES, shingle)
+    alone = keyed.select("doc", "text").mapInArrow(where_id(copied, signed, passes=False), PACKED)
     found = settled(
-        once.mapInArrow(packed_signatures(1 + total // BUCKET_BYTES, shingle), PACKED)
+        alone.union(first.mapInArrow(signed, PACKED))
         .groupBy("bucket")
         .applyInArrow(candidate_pairs, "a long, b long, hits long, shared long, small long")
         .groupBy("a", "b")
@@ -405,10 +416,13 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     later = components(near_duplicate_links(docs, doc_id, text)).select(F.col("node").alias("__node"))
     repeated = docs.where(F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("__node")).count().where("count > 1").select("__node")
     repeated = settled(repeated)
+    # Documents that neither list names stay where they are.
+    named = as_column(may_be_in(later.union(repeated)), doc_id)
     same = F.col(doc_id) == F.col("__node")
-    once = docs.join(repeated, same, "left_anti")
-    first = docs.join(repeated, same, "left_semi").dropDuplicates([doc_id])
-    return once.unionByName(first).join(later, same, "left_anti")
+    rest = docs.where(named)
+    once = rest.join(repeated, same, "left_anti")
+    first = rest.join(repeated, same, "left_semi").dropDuplicates([doc_id])
+    return docs.where(~named).unionByName(once.unionByName(first).join(later, same, "left_anti"))
 
 
 def shingle_counts(shingle: int):
