@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from kwlens.session import stored
+
 
 # Rank error of the quantile sketch is at most one in so many rows.
 SKETCH_ACCURACY = 10_000
@@ -155,6 +157,21 @@ def average_ranks(long_df: DataFrame, series: Sequence[str], value: str = "value
     )
 
 
+def numbered(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+    """Number all rows from 1 in the given order, which should leave no ties.
+
+    Rows are sorted over many tasks and stored; the sizes of the sorted parts give each part's first
+    number. So no task ever holds more than its own part, however long the table.
+    """
+    rows = stored(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "numbered")
+    # The upper bits of these ids name the part, the lower 33 count the rows within it.
+    rows = rows.withColumn("_part", F.shiftright("_id", 33))
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    within = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(before, "_part").select(*df.columns, (F.col("_before") + within + 1).alias(name))
+
+
 def dense_ranks(values: DataFrame, value: str) -> DataFrame:
     """Dense rank (1-based) of each distinct non-null value of one column.
 

@@ -301,3 +301,57 @@ SELECT weight_set_id, rank, keyword, score FROM (
   FROM ({WEIGHTED_SCORES_SQL}))
 WHERE rank <= 5
 """
+
+# Keyword volumes by month with growth against one and twelve months before.
+MONTHLY_DEMAND_SQL = f"""
+WITH k AS (SELECT export_id FROM ({BRAND_KEY_SQL}) WHERE NOT superseded),
+l AS (SELECT DISTINCT ON (export_id, line_no) * FROM kw_export_lines JOIN k USING (export_id) ORDER BY export_id, line_no),
+u AS (UNPIVOT (SELECT keyword, COLUMNS('searches_.*_\\d+') FROM l WHERE keyword IS NOT NULL)
+      ON COLUMNS(* EXCLUDE keyword) INTO NAME name VALUE volume),
+m AS (SELECT keyword, CAST(strptime(name, 'searches_%b_%Y') AS DATE) AS month, avg(volume) AS searches
+      FROM u WHERE NOT isnan(volume) GROUP BY ALL)
+SELECT m.keyword, m.month, m.searches,
+       CASE WHEN p.searches <> 0 THEN m.searches / p.searches - 1 END AS month_change,
+       CASE WHEN y.searches <> 0 THEN m.searches / y.searches - 1 END AS year_change,
+       CASE WHEN avg(m.searches) OVER w <> 0 THEN m.searches / avg(m.searches) OVER w END AS season_index,
+       row_number() OVER (PARTITION BY m.keyword ORDER BY m.searches DESC, m.month) = 1 AS peak
+FROM m LEFT JOIN m p ON p.keyword = m.keyword AND p.month = m.month - INTERVAL 1 MONTH
+       LEFT JOIN m y ON y.keyword = m.keyword AND y.month = m.month - INTERVAL 12 MONTH
+WINDOW w AS (PARTITION BY m.keyword)
+"""
+
+# The twenty best terms that each brand lacks, by pairing every brand with every term.
+BRAND_GAPS_SQL = f"""
+WITH l AS (SELECT marca, avg_monthly_searches, {_strip(f"regexp_replace(lower(keyword), '{_WS}+', ' ', 'g')")} AS term
+           FROM ({KEPT_LINES_SQL})),
+t AS (SELECT term, count(DISTINCT marca) AS n_brands, avg(avg_monthly_searches) AS avg_monthly_searches
+      FROM l WHERE term <> '' GROUP BY term),
+g AS (SELECT b.marca, t.*, row_number() OVER (PARTITION BY b.marca
+             ORDER BY n_brands DESC, avg_monthly_searches DESC NULLS LAST, term) AS rank
+      FROM (SELECT DISTINCT marca FROM l) b CROSS JOIN t
+      WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.marca = b.marca AND l.term = t.term))
+SELECT marca, CAST(rank AS INTEGER) AS rank, term, n_brands, avg_monthly_searches FROM g WHERE rank <= 20
+"""
+
+# Keywords added, removed or changed by each upload of a brand against the one before.
+UPLOAD_CHANGES_SQL = f"""
+WITH h AS (SELECT export_id, marca, lag(export_id) OVER (PARTITION BY marca ORDER BY export_id) AS previous_id
+           FROM ({BRAND_KEY_SQL})),
+l AS (SELECT DISTINCT ON (export_id, line_no) * FROM kw_export_lines ORDER BY export_id, line_no),
+m AS (SELECT export_id, keyword, avg({_nan_to_null('avg_monthly_searches')}) AS s,
+             avg({_nan_to_null('top_of_page_bid_low_range')}) AS lo, avg({_nan_to_null('top_of_page_bid_high_range')}) AS hi
+      FROM l WHERE keyword IS NOT NULL GROUP BY ALL),
+a AS (SELECT h.*, keyword, s, lo, hi FROM h JOIN m USING (export_id) WHERE previous_id IS NOT NULL),
+b AS (SELECT h.*, keyword, s, lo, hi FROM h JOIN m ON m.export_id = h.previous_id),
+j AS (SELECT coalesce(a.export_id, b.export_id) AS export_id, coalesce(a.previous_id, b.previous_id) AS previous_id,
+             coalesce(a.marca, b.marca) AS marca, coalesce(a.keyword, b.keyword) AS keyword,
+             CASE WHEN b.keyword IS NULL THEN 'added' WHEN a.keyword IS NULL THEN 'removed'
+                  WHEN (a.s IS NULL) <> (b.s IS NULL) OR (a.lo IS NULL) <> (b.lo IS NULL) OR (a.hi IS NULL) <> (b.hi IS NULL)
+                       OR abs(a.s - b.s) > 1e-9 * greatest(abs(a.s), abs(b.s))
+                       OR abs(a.lo - b.lo) > 1e-9 * greatest(abs(a.lo), abs(b.lo))
+                       OR abs(a.hi - b.hi) > 1e-9 * greatest(abs(a.hi), abs(b.hi)) THEN 'changed' END AS change,
+             b.s AS searches_before, a.s AS searches_after, b.lo AS bid_low_before, a.lo AS bid_low_after,
+             b.hi AS bid_high_before, a.hi AS bid_high_after
+      FROM a FULL JOIN b ON a.export_id = b.export_id AND a.keyword = b.keyword)
+SELECT * FROM j WHERE change IS NOT NULL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # partition coalescing, skew-join splitting and broadcast conversion behind the
@@ -57,3 +57,10 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared working folder for one job's outputs."""
     base = work_dir(spark)
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str = "rows") -> DataFrame:
+    """The rows computed once, written under the shared working folder and read again, free of their lineage."""
+    folder = new_output_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kwlens.plans import analysis, duckdb_sql, jobs
+from kwlens.plans import analysis, duckdb_sql, jobs, keywords
 
 CASES = {
     "percent": (jobs.line_proportions, duckdb_sql.LINE_PROPORTIONS_SQL, ["export_id", "line_no"]),
@@ -25,6 +25,9 @@ CASES = {
     "union": (jobs.header_union, duckdb_sql.HEADER_UNION_SQL, ["normalized"]),
     "scores": (jobs.weighted_scores, duckdb_sql.WEIGHTED_SCORES_SQL, ["keyword", "weight_set_id"]),
     "top5": (jobs.score_top5, duckdb_sql.SCORE_TOP5_SQL, ["weight_set_id", "rank"]),
+    "demand": (keywords.keyword_monthly_demand, duckdb_sql.MONTHLY_DEMAND_SQL, ["keyword", "month"]),
+    "gaps": (keywords.brand_keyword_gaps, duckdb_sql.BRAND_GAPS_SQL, ["marca", "rank"]),
+    "changes": (keywords.upload_revisions, duckdb_sql.UPLOAD_CHANGES_SQL, ["export_id", "keyword"]),
 }
 
 
@@ -45,6 +48,8 @@ def _same(got: pd.DataFrame, want: pd.DataFrame, keys):
         if pd.api.types.is_float_dtype(b) or pd.api.types.is_float_dtype(a):
             np.testing.assert_allclose(a.astype(float), b.astype(float), rtol=1e-9, atol=1e-12, err_msg=col)
         else:
+            if pd.api.types.is_datetime64_any_dtype(b):
+                a = pd.to_datetime(a)
             assert [None if pd.isna(x) else x for x in a] == [None if pd.isna(x) else x for x in b], col
 
 
