@@ -21,8 +21,9 @@ from kwlens.llm.text import settled, whole
 END = np.uint64(0xE0D)
 # Added to every count at the root.
 ADDED = 0.1
-# Tree nodes need this share of all tokens, so there are at most 1 / SHARE of each length, whatever the corpus.
-SHARE = 1e-5
+# Of each length, the tree has at most so many runs, times the cube root of the number of tokens: ten times as many
+# for a thousand times the text. So it grows with the corpus and still fits into every task.
+RUNS = 2000
 # Words with this share travel with the tree, at most 1 / LISTED_SHARE of them; counts of others are joined to each text.
 LISTED_SHARE = 1e-6
 # A context is kept if it saves this many nats over the shorter one on the training text.
@@ -70,29 +71,42 @@ def word_counts(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(["word"], words, n=n)
 
 
-def gram_counts(frequent: np.ndarray, length: int):
-    """A function that counts runs of two or three tokens (``a`` is 0 for two) whose shorter runs are ``frequent``.
+def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` ones stand in sorted ``keys``; -1 where they do not."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
 
-    A run is no more frequent than the runs within it, so no frequent run is missed.
+def run_counts(words: np.ndarray, pairs: np.ndarray | None = None):
+    """A function that counts pairs of ``words`` or, given the frequent ``pairs``, runs of three made of two such pairs.
+
+    A run is no more frequent than the runs within it, so no frequent run is missed. Runs travel as one
+    number: the place of the context in its list in the upper half, that of the last word in the lower.
     """
 
+    def after(context: np.ndarray, last: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+        before = np.concatenate([[-1], context[:-1]])
+        return np.where(goes_on & (before >= 0) & (last >= 0), before << 32 | last, -1)
+
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, counts in batches(rows_of(tables), 0, lower=True):
             t, text = tokens(data, counts)
-            i = np.arange(length - 1, len(t))
-            i = i[text[i - length + 1] == text[i]]
-            inner = t if length == 2 else joined(np.concatenate([t[:1], t[:-1]]), t)
-            known = looked_up(frequent, np.ones(len(frequent)), inner) > 0
-            i = i[known[i] & known[i - 1]]
-            a = t[i - 2] if length == 3 else np.zeros(len(i), np.uint64)
-            _, at, n = np.unique(joined(a, t[i - 1], t[i]), return_index=True, return_counts=True)
-            yield counted(["a", "b", "c"], a[at], t[i - 1][at], t[i][at], n=n)
+            goes_on = np.concatenate([[False], text[1:] == text[:-1]])
+            word = places(words, t)
+            runs = after(word, word, goes_on)
+            if pairs is not None:
+                pair = places(pairs, runs)
+                runs = after(pair, word, goes_on & (pair >= 0))
+            found, n = np.unique(runs[runs >= 0], return_counts=True)
+            yield counted(["run"], found, n=n)
 
     return run
 
 
 class Tree:
-    """The kept contexts of one corpus, as sorted arrays. All sizes are bounded by ``SHARE`` and ``LISTED_SHARE``."""
+    """The kept contexts of one corpus, as sorted arrays. ``RUNS`` and ``LISTED_SHARE`` bound their sizes."""
 
     def __init__(self, words: np.ndarray, word_n: np.ndarray, grams: dict[str, np.ndarray], total: int, vocabulary: int):
         self.words, self.word_n = words, word_n
@@ -198,24 +212,30 @@ def grow_tree(texts: DataFrame) -> tuple[Tree, DataFrame]:
     """The tree of a corpus, one column ``text`` of UTF-8 bytes, and the counts of all its words."""
     counts = settled(texts.mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(1.0, SHARE * total)
-    # The number of rows is bounded, as each stands for a share of all tokens.
-    top = counts.where(F.col("n") >= max(1.0, LISTED_SHARE * total)).toArrow()
+    # Runs this frequent are at most RUNS * total ** (1 / 3), as each stands for so many tokens.
+    least = max(2.0, total ** (2 / 3) / RUNS)
+    # The number of listed words is bounded in the same way.
+    top = counts.where(F.col("n") >= min(least, max(1.0, LISTED_SHARE * total))).toArrow()
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float)
     order = np.argsort(words)
     words, n = words[order], n[order]
-    frequent, grams = words[n >= least], []
-    for length in (2, 3):
-        grams.append(
-            texts.mapInArrow(gram_counts(frequent, length), "a long, b long, c long, n long")
-            .groupBy("a", "b", "c")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= max(2.0, least))
-            .toArrow()
-        )
-        frequent = np.sort(joined(*(grams[0][k].to_numpy().view(np.uint64) for k in "bc")))
-    columns = {k: np.concatenate([g[k].to_numpy() for g in grams]) for k in "abcn"}
-    columns |= {k: columns[k].view(np.uint64) for k in "abc"}
+    frequent = words[n >= least]
+
+    def frequent_runs(pairs: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        runs = texts.mapInArrow(run_counts(frequent, pairs), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+        found = runs.where(F.col("n") >= least).orderBy("run").toArrow()
+        return found["run"].to_numpy(), found["n"].to_numpy()
+
+    pairs, pair_n = frequent_runs()
+    triples, triple_n = frequent_runs(pairs)
+    low = (1 << 32) - 1
+    context = pairs[triples >> 32]
+    columns = {
+        "a": np.concatenate([np.zeros(len(pairs), np.uint64), frequent[context >> 32]]),
+        "b": frequent[np.concatenate([pairs >> 32, context & low])],
+        "c": frequent[np.concatenate([pairs & low, triples & low])],
+        "n": np.concatenate([pair_n, triple_n]),
+    }
     return Tree(words, n, columns, total, vocabulary), counts
 
 

@@ -1,8 +1,11 @@
 """The training-data operators against brute-force versions on small rows made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -242,3 +245,48 @@ def test_scores(table):
     assert len(rows) == table.count()
     assert all(r.score < 0 and r.n_known == r.n_tokens for r in rows)
     assert suffixtree.with_scores(table.limit(0), F.lit(False)).count() == 0
+
+
+def test_base_scores_match_plain_counts(docs, table):
+    def tokens(text):
+        return WORDS.findall((text or "").translate({c: c + 32 for c in range(65, 91)})) + [None]
+
+    got = suffixtree.with_scores(table, F.col("doc_id") % 3 == 0).collect()
+    train = Counter(t for i, text, *_ in docs if i is None or i % 3 for t in tokens(text))
+    total, known = sum(train.values()), len(train)
+    want = []
+    for i, text, *_ in docs:
+        own = tokens(text)
+        score = sum(math.log10((train[t] + 0.1) / (total + 0.1 * (known + 1))) for t in own)
+        want.append((i is not None and i % 3 == 0, len(own), sum(train[t] > 0 for t in own), total, round(score, 6)))
+    assert sorted((r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == sorted(want)
+
+
+def test_runs_of_words_are_counted_within_texts():
+    texts = pa.RecordBatch.from_pydict({"text": [b"a b a b", b"", b"B a"]})
+    word = {w: int(suffixtree.tokens(w + b" ", np.array([1]))[0][0]) for w in (b"a", b"b")}
+    words = np.sort(np.array([*word.values(), int(suffixtree.END)], np.uint64))
+    place = {w: int(suffixtree.places(words, np.array([h], np.uint64))[0]) for w, h in word.items()}
+    a, b, end = place[b"a"], place[b"b"], 3 - sum(place.values())
+
+    def counted(pairs=None):
+        (batch,) = suffixtree.run_counts(words, pairs)(iter([texts]))
+        return {(r["run"] >> 32, r["run"] & 0xFFFFFFFF): r["n"] for r in batch.to_pylist()}
+
+    assert counted() == {(a, b): 2, (b, a): 2, (b, end): 1, (a, end): 1}
+    pairs = np.sort(np.array([a << 32 | b, b << 32 | a]))
+    ab, ba = (int(suffixtree.places(pairs, np.array([p]))[0]) for p in (a << 32 | b, b << 32 | a))
+    assert counted(pairs) == {(ab, a): 1, (ba, b): 1}
+
+
+def test_longer_contexts_help_on_unseen_texts(spark):
+    # Made-up texts in which each word follows from the two before it.
+    rng, rows = random.Random(5), []
+    for i in range(400):
+        words = [rng.randrange(12), rng.randrange(12)]
+        while len(words) < 60:
+            words.append((words[-1] * 5 + words[-2] * 3) % 12)
+        rows.append((i, " ".join(f"w{w}" for w in words)))
+    scores = suffixtree.with_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 == 0)
+    tree, root = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert tree > 0.25 * root
