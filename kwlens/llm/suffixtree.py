@@ -32,13 +32,21 @@ MIN_GAIN = 10.0
 PRIOR = 2.0
 # Bytes of text scored together.
 UNIT_BYTES = 3_000_000
+# Bytes hashed at a time, few enough for a processor's cache.
+PIECE_BYTES = 50_000
 
 
 def tokens(data: bytes, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens, an end after each text, and the number of the text each belongs to."""
-    runs = WordRuns(data)
-    i = np.arange(len(runs.starts))
-    return np.insert(runs.hash(i, i), np.cumsum(counts), END), np.repeat(np.arange(len(counts)), counts + 1)
+    words, start = [np.zeros(0, np.uint64)], 0
+    while start < len(data):
+        # Every word ends with a space, so a piece ends behind one.
+        end = data.find(b" ", min(start + PIECE_BYTES, len(data) - 1)) + 1
+        runs = WordRuns(data[start:end])
+        i = np.arange(len(runs.starts))
+        words.append(runs.hash(i, i))
+        start = end
+    return np.insert(np.concatenate(words), np.cumsum(counts), END), np.repeat(np.arange(len(counts)), counts + 1)
 
 
 def joined(*words: np.ndarray) -> np.ndarray:
@@ -49,12 +57,22 @@ def joined(*words: np.ndarray) -> np.ndarray:
     return out
 
 
+def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` ones stand in sorted ``keys``; -1 where they do not."""
+    out = np.full(len(wanted), -1)
+    if len(keys):
+        # Searching in order keeps to one part of a long list at a time, which pays for the sort.
+        order = np.argsort(wanted)
+        wanted = wanted[order]
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        out[order] = np.where(keys[at] == wanted, at, -1)
+    return out
+
+
 def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Values of sorted ``keys`` for ``wanted`` ones; 0 where there is none."""
-    if not len(keys):
-        return np.zeros(len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0)
+    at = places(keys, wanted)
+    return np.where(at >= 0, values[at], 0) if len(keys) else np.zeros(len(wanted))
 
 
 def rows_of(tables: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -71,14 +89,6 @@ def word_counts(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(["word"], words, n=n)
 
 
-def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where ``wanted`` ones stand in sorted ``keys``; -1 where they do not."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
 def run_counts(words: np.ndarray, pairs: np.ndarray | None = None):
     """A function that counts pairs of ``words`` or, given the frequent ``pairs``, runs of three made of two such pairs.
 
@@ -145,10 +155,12 @@ class Tree:
             if (before if length == 1 else before_that) is None:
                 break
             context = before if length == 1 else joined(before_that, before)
-            total = looked_up(names, seen, context)
-            listed = looked_up(keys, counts, joined(context, word))
-            escape = total - looked_up(names, kept, context) + PRIOR
-            p = np.where(total > 0, (listed + escape * p) / (total + PRIOR), p)
+            at = places(names, context)
+            known = np.flatnonzero(at >= 0)
+            at = at[known]
+            listed = looked_up(keys, counts, joined(context[known], word[known]))
+            escape = seen[at] - kept[at] + PRIOR
+            p[known] = (listed + escape * p[known]) / (seen[at] + PRIOR)
         return p
 
 
