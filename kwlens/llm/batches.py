@@ -6,8 +6,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-# Bytes of text worked on at a time; the arrays below take about 60 times as much memory.
+# Bytes of text worked on at a time; numbers per word take several times as much memory.
 BATCH_BYTES = 3_000_000
+# Bytes hashed at a time.
+PIECE = 1 << 15
 RNG = np.random.default_rng(7)
 # Two independent polynomial hashes modulo 2 ** 64: a random number per byte value and an odd multiplier.
 BYTE_VALUES = RNG.integers(0, 2**64, (2, 256), dtype=np.uint64)
@@ -31,32 +33,47 @@ class WordRuns:
         self.data = np.frombuffer(data, np.uint8)
         self.ends = np.flatnonzero(self.data == 32)
         self.starts = np.concatenate([[0], self.ends[:-1] + 1]) if len(self.ends) else self.ends
-        self.sums, self.backs = [], []
-        for values, multiplier in zip(BYTE_VALUES[:n_hashes], MULTIPLIERS[:n_hashes]):
-            size = len(self.data) + 1
-            powers = np.full(size, multiplier)
-            powers[0] = 1
-            np.cumprod(powers, out=powers)
-            sums = np.zeros(size, np.uint64)
-            np.cumsum(values[self.data] * powers[:-1], out=sums[1:])
+        self.sums = [self._sums(v, int(m)) for v, m in zip(BYTE_VALUES[:n_hashes], MULTIPLIERS[:n_hashes])]
+
+    def _sums(self, values: np.ndarray, multiplier: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each word, the polynomial up to its start and to its end, and what makes a run's hash independent of its place.
+
+        Bytes are taken piece by piece, so that only numbers per word stay and the rest fits a processor's cache.
+        """
+        inverse = pow(multiplier, -1, 2**64)
+        powers, inverses = (np.full(PIECE, x, np.uint64) for x in (multiplier, inverse))
+        for x in (powers, inverses):
+            x[0] = 1
+            np.cumprod(x, out=x)
+        before, until, back = (np.zeros(len(self.ends), np.uint64) for _ in range(3))
+        total = np.zeros(PIECE + 1, np.uint64)
+        for lo in range(0, len(self.data), PIECE):
+            piece = self.data[lo : lo + PIECE]
+            shifted = values[piece] * powers[: len(piece)] * np.uint64(pow(multiplier, lo, 2**64))
+            np.cumsum(shifted, out=total[1 : len(piece) + 1])
+            total[1 : len(piece) + 1] += total[0]
+            i, j = np.searchsorted(self.starts, (lo, lo + PIECE))
+            before[i:j] = total[self.starts[i:j] - lo]
             # Dividing by the power at its start makes a run's hash independent of its place.
-            inverse = np.full(size, pow(int(multiplier), -1, 2**64), np.uint64)
-            inverse[0] = 1
-            np.cumprod(inverse, out=inverse)
-            self.sums.append(sums)
-            self.backs.append(inverse[self.starts])
+            back[i:j] = inverses[self.starts[i:j] - lo] * np.uint64(pow(inverse, lo, 2**64))
+            i, j = np.searchsorted(self.ends, (lo, lo + PIECE))
+            until[i:j] = total[self.ends[i:j] - lo]
+            total[0] = total[len(piece)]
+        return before, until, back
 
     def hash(self, first: np.ndarray, last: np.ndarray, which: int = 0) -> np.ndarray:
         """Hashes of the runs from words ``first`` to words ``last``, both included."""
-        sums = self.sums[which]
-        return mixed((sums[self.ends[last]] - sums[self.starts[first]]) * self.backs[which][first])
+        before, until, back = self.sums[which]
+        return mixed((until[last] - before[first]) * back[first])
 
 
-def batches(rows: Iterable[tuple], text: int, lower: bool = False) -> Iterator[tuple[list[tuple], bytes, np.ndarray]]:
+def batches(
+    rows: Iterable[tuple], text: int, lower: bool = False, size_limit: int = BATCH_BYTES
+) -> Iterator[tuple[list[tuple], bytes, np.ndarray]]:
     """Rows in batches of bounded text size: the rows, their words end to end, and the number of words of each.
 
     ``text`` is the place of the text, as UTF-8 bytes or None, in a row; ``lower`` turns A to Z into
-    lower case and leaves other characters alone.
+    lower case and leaves other characters alone. A batch ends with the text that takes it to ``size_limit`` bytes.
     """
     kept, parts, counts, size = [], [], [], 0
     for row in rows:
@@ -67,7 +84,7 @@ def batches(rows: Iterable[tuple], text: int, lower: bool = False) -> Iterator[t
         if words:
             parts.append(b" ".join(words))
             size += len(parts[-1])
-        if size >= BATCH_BYTES:
+        if size >= size_limit:
             yield kept, b" ".join(parts) + b" ", np.array(counts)
             kept, parts, counts, size = [], [], [], 0
     if kept:

@@ -35,6 +35,8 @@ SPARE = 0.35
 # The same in the search within large groups: more cells, so that a passage in common does not make a candidate.
 CLOSE_SPARE = 3.0
 BUCKET_BYTES = 1_500_000
+# Bytes of text worked on at a time; idle Python processes keep what their largest batch took.
+TEXT_BYTES = 1_000_000
 # Up to this size, a group names all its pairs at once.
 SMALL_GROUP = 32
 # Larger groups first name only so many neighbours of each document, in order of size; the second search does the rest.
@@ -121,7 +123,7 @@ def packed_signatures(n_buckets: int, shingle: int):
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
-        for kept, data, counts in batches(rows, 1, lower=True):
+        for kept, data, counts in batches(rows, 1, lower=True, size_limit=TEXT_BYTES):
             doc = np.array([r[0] for r in kept], np.int64)
             hashes, sizes = shingle_sets(data, counts, shingle)
             ends = np.cumsum(sizes)
@@ -200,7 +202,7 @@ def open_cells(shingle: int):
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
-        for kept, data, counts in batches(rows, 1, lower=True):
+        for kept, data, counts in batches(rows, 1, lower=True, size_limit=TEXT_BYTES):
             hashes, sizes = shingle_sets(data, counts, shingle)
             signature, owner, shared = signatures(hashes, sizes, CLOSE_SPARE)
             doc = np.array([r[0] for r in kept], np.int64)[owner]
@@ -231,7 +233,7 @@ def similar(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def as_sets(shingle: int):
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
-        for kept, data, counts in batches(rows, 1, lower=True):
+        for kept, data, counts in batches(rows, 1, lower=True, size_limit=TEXT_BYTES):
             hashes, sizes = shingle_sets(data, counts, shingle)
             ends = np.cumsum(sizes)
             short = hashes.view(np.uint8).reshape(-1, 8)[:, 8 - SET_BYTES :]
@@ -428,7 +430,7 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 def shingle_counts(shingle: int):
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
-        for kept, data, counts in batches(rows, 1, lower=True):
+        for kept, data, counts in batches(rows, 1, lower=True, size_limit=TEXT_BYTES):
             _, sizes = shingle_sets(data, counts, shingle)
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in kept], pa.int64()), pa.array(sizes, pa.int64())], names=["doc_id", "n_shingles"])
 
