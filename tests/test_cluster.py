@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kwlens.operators.cluster import (
     assign,
@@ -62,6 +65,21 @@ def test_silhouette_blocks_match_brute_force(spark):
     assert got == pytest.approx(np.mean(s), rel=1e-9)
 
 
+def test_silhouette_moves_data_in_proportion_to_the_points(spark):
+    rows = 20_000
+    df = spark.range(rows).select((F.col("id") % 2).cast("int").alias("cluster"), *(F.rand(i).alias(f"x{i}") for i in range(6)))
+    folder = Path(spark.conf.get("spark.local.dir"))
+
+    def shuffled():
+        return {f: f.stat().st_size for f in folder.rglob("shuffle_*.data")}
+
+    before = shuffled()
+    silhouette_exact(df, [f"x{i}" for i in range(6)], "cluster", block_rows=200)
+    written = sum(size for f, size in shuffled().items() if f not in before)
+    # Ten times the points themselves; a copy of each point for each of the 100 blocks would be far more.
+    assert written < 10 * rows * 6 * 8
+
+
 def test_kmeans_recovers_blobs_and_is_a_fixed_point(spark):
     rng = np.random.default_rng(11)
     centers = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
