@@ -48,6 +48,13 @@ def test_spearman_pairwise_nulls(spark):
     assert got[("x", "x")] == 1.0
 
 
+def test_spearman_keeps_rows_with_equal_keys_apart(spark):
+    rows = [("same", 1.0, 2.0), ("same", 2.0, 1.0), ("same", 3.0, 4.0), (None, 4.0, 3.0), (None, 5.0, 5.0)]
+    df = spark.createDataFrame(rows, "keyword string, a double, b double")
+    got = {(r["x"], r["y"]): r["corr"] for r in spearman_matrix(df, ["a", "b"]).collect()}
+    assert got["a", "b"] == pytest.approx(0.8)
+
+
 def test_spearman_matches_pandas_without_nulls(spark):
     rng = np.random.default_rng(1)
     a = rng.integers(0, 5, 60).astype(float)
