@@ -2,7 +2,7 @@ import duckdb
 import pytest
 
 from kwlens.plans import duckdb_sql
-from kwlens.sources.exports import brand_keys, normalize_headers, read_table, readability, resolve_column, union_schema
+from kwlens.sources.exports import brand_keys, ingest_lines, normalize_headers, read_table, readability, resolve_column, union_schema
 
 
 def _duck(base):
@@ -59,3 +59,16 @@ def test_brand_replacement_and_union(spark):
     assert got == [(1, "df_brand_a", True, 1), (2, "df_b", False, 2), (3, "df_brand_a", False, 1)]
     schema = {r["normalized"]: (r["n_files"], r["first_file_pos"], r["first_position"]) for r in union_schema(exports).collect()}
     assert schema == {"keyword": (2, 1, 1), "avg_monthly_searches": (1, 1, 2), "competition": (1, 2, 2)}
+
+
+def test_lines_meet_the_kept_files_without_a_shuffle(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Less than the lines take, more than the list of kept files.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        lines = ingest_lines(read_table(spark, base, "keyword_exports"), read_table(spark, base, "kw_export_lines"))
+        plan = lines._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
