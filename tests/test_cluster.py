@@ -16,7 +16,7 @@ from kwlens.operators.cluster import (
     silhouette_sampled,
     standardize,
 )
-from kwlens.operators.kmeans import fit_together
+from kwlens.operators.kmeans import fit_together, nearest_sums
 
 
 def four_points(spark):
@@ -80,6 +80,11 @@ def test_silhouette_moves_data_in_proportion_to_the_points(spark):
     assert written < 10 * rows * 6 * 8
 
 
+def test_sums_of_the_nearest_centre_count_a_tied_row_once():
+    sums = nearest_sums(np.array([[0.0], [1.0], [2.0]]), np.array([[0.0], [2.0], [50.0]]))
+    assert sums.tolist() == [[2.0, 1.0, 1.0], [1.0, 0.0, 2.0], [0.0, 0.0, 0.0]]
+
+
 def test_kmeans_recovers_blobs_and_is_a_fixed_point(spark):
     rng = np.random.default_rng(11)
     centers = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
