@@ -85,6 +85,13 @@ def test_sums_of_the_nearest_centre_count_a_tied_row_once():
     assert sums.tolist() == [[2.0, 1.0, 1.0], [1.0, 0.0, 2.0], [0.0, 0.0, 0.0]]
 
 
+def test_fixed_start_takes_the_lower_centre_on_a_tie(spark):
+    df = spark.createDataFrame([(0.0,), (1.0,), (2.0,)], "x double")
+    # The row at 1 belongs to the first centre; the third centre has no rows and stays.
+    final, steps = lloyd(df, ["x"], [[0.0], [2.0], [50.0]])
+    assert final.tolist() == [[0.5], [2.0], [50.0]] and steps == 2
+
+
 def test_kmeans_recovers_blobs_and_is_a_fixed_point(spark):
     rng = np.random.default_rng(11)
     centers = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
