@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kwlens.operators.cluster import (
+    _distances,
     assign,
     calinski_harabasz,
     covariance_matrix,
@@ -17,6 +18,7 @@ from kwlens.operators.cluster import (
     standardize,
 )
 from kwlens.operators.kmeans import fit_together, nearest_sums
+from kwlens.plans.analysis import competition_labels
 
 
 def four_points(spark):
@@ -80,9 +82,21 @@ def test_silhouette_moves_data_in_proportion_to_the_points(spark):
     assert written < 10 * rows * 6 * 8
 
 
-def test_sums_of_the_nearest_centre_count_a_tied_row_once():
-    sums = nearest_sums(np.array([[0.0], [1.0], [2.0]]), np.array([[0.0], [2.0], [50.0]]))
-    assert sums.tolist() == [[2.0, 1.0, 1.0], [1.0, 0.0, 2.0], [0.0, 0.0, 0.0]]
+def test_distances_keep_near_points_apart():
+    rng = np.random.default_rng(3)
+    far_out = 1000 + rng.normal(0, 1, (40, 3)) * np.logspace(-9, 4, 40)[:, None]
+    for q, r in ((far_out, far_out), (far_out[:7], far_out[30:]), (far_out[:5], far_out[:1])):
+        expected = np.sqrt(((q[:, None] - r[None]) ** 2).sum(axis=-1))
+        got = np.concatenate([d.copy() for _, d in _distances(q, r)])
+        np.testing.assert_allclose(got, expected, rtol=1e-9, atol=0)
+
+
+def test_labels_of_few_levels_leave_rows_in_their_partitions(spark):
+    df = spark.range(0, 3_000_000, 1, 5).select("id", F.concat(F.lit("level "), F.col("id") % 3).alias("competition"))
+    labelled = competition_labels(df)
+    spread = labelled.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert sorted(r["count"] for r in spread) == [600_000] * 5
+    assert labelled.where("cluster != id % 3").isEmpty()
 
 
 def test_fixed_start_takes_the_lower_centre_on_a_tie(spark):
@@ -92,6 +106,11 @@ def test_fixed_start_takes_the_lower_centre_on_a_tie(spark):
     assert final.tolist() == [[0.5], [2.0], [50.0]] and steps == 2
 
 
+def test_sums_of_the_nearest_centre_count_a_tied_row_once():
+    sums = nearest_sums(np.array([[0.0], [1.0], [2.0]]), np.array([[0.0], [2.0], [50.0]]))
+    assert sums.tolist() == [[2.0, 1.0, 1.0], [1.0, 0.0, 2.0], [0.0, 0.0, 0.0]]
+
+
 def test_kmeans_recovers_blobs_and_is_a_fixed_point(spark):
     rng = np.random.default_rng(11)
     centers = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
