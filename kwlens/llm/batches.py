@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # Bytes of text worked on at a time; numbers per word take several times as much memory.
 BATCH_BYTES = 3_000_000
 # Bytes hashed at a time.
 PIECE = 1 << 15
+# Rows of an Arrow batch copied at a time.
+FEW_ROWS = 256
 RNG = np.random.default_rng(7)
 # Two independent polynomial hashes modulo 2 ** 64: a random number per byte value and an odd multiplier.
 BYTE_VALUES = RNG.integers(0, 2**64, (2, 256), dtype=np.uint64)
@@ -67,6 +70,13 @@ class WordRuns:
         return mixed((until[last] - before[first]) * back[first])
 
 
+def few_rows(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of a few. Spark's batches hold thousands of texts, and a copy of a whole one takes as much memory again."""
+    for table in tables:
+        for start in range(0, table.num_rows, FEW_ROWS):
+            yield table.slice(start, FEW_ROWS)
+
+
 def batches(
     rows: Iterable[tuple], text: int, lower: bool = False, size_limit: int = BATCH_BYTES
 ) -> Iterator[tuple[list[tuple], bytes, np.ndarray]]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kwlens.llm.batches import mixed
+from kwlens.llm.batches import few_rows, mixed
 
 # The filter is a bitmap of so many pages of so many bytes, 4 MB in all. Each id sets two bits.
 PAGES, PAGE_BYTES = 1024, 4096
@@ -73,4 +73,4 @@ def where_id(test: Test, run: Callable, passes: bool = True) -> Callable:
 
     Choosing rows inside the function saves a Python process of its own for the test.
     """
-    return lambda batches: run(b.filter(pa.array(test(b[0]) == passes)) for b in batches)
+    return lambda batches: run(b.filter(pa.array(test(b[0]) == passes)) for b in few_rows(batches))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kwlens.llm.batches import WordRuns, batches, mixed
+from kwlens.llm.batches import WordRuns, batches, few_rows, mixed
 from kwlens.llm.components import components
 from kwlens.llm.idfilter import as_column, may_be_in, where_id
 from kwlens.llm.text import settled, whole
@@ -122,7 +122,7 @@ def packed_signatures(n_buckets: int, shingle: int):
     """
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
+        rows = (row for t in few_rows(tables) for row in zip(*(c.to_pylist() for c in t.columns)))
         for kept, data, counts in batches(rows, 1, lower=True, size_limit=TEXT_BYTES):
             doc = np.array([r[0] for r in kept], np.int64)
             hashes, sizes = shingle_sets(data, counts, shingle)
@@ -201,7 +201,7 @@ def open_cells(shingle: int):
     """A function from (doc, text) to one row per signature, with what is needed to pair documents by it."""
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
+        rows = (row for t in few_rows(tables) for row in zip(*(c.to_pylist() for c in t.columns)))
         for kept, data, counts in batches(rows, 1, lower=True, size_limit=TEXT_BYTES):
             hashes, sizes = shingle_sets(data, counts, shingle)
             signature, owner, shared = signatures(hashes, sizes, CLOSE_SPARE)
@@ -232,7 +232,7 @@ def similar(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def as_sets(shingle: int):
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
+        rows = (row for t in few_rows(tables) for row in zip(*(c.to_pylist() for c in t.columns)))
         for kept, data, counts in batches(rows, 1, lower=True, size_limit=TEXT_BYTES):
             hashes, sizes = shingle_sets(data, counts, shingle)
             ends = np.cumsum(sizes)
@@ -429,7 +429,7 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 def shingle_counts(shingle: int):
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for t in tables for row in zip(*(c.to_pylist() for c in t.columns)))
+        rows = (row for t in few_rows(tables) for row in zip(*(c.to_pylist() for c in t.columns)))
         for kept, data, counts in batches(rows, 1, lower=True, size_limit=TEXT_BYTES):
             _, sizes = shingle_sets(data, counts, shingle)
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in kept], pa.int64()), pa.array(sizes, pa.int64())], names=["doc_id", "n_shingles"])

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -211,6 +212,16 @@ def test_similar_sets_of_one_size_hide_no_candidates():
     assert candidates((1, text(1219)), *pair)[2, 3] == candidates(*pair)[2, 3]
 
 
+def test_texts_of_a_batch_are_copied_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc": range(4000), "text": [b"word " * 10_000] * 4000})
+    tracemalloc.start()
+    try:
+        next(neardup.shingle_counts(5)(iter([batch])))
+        assert tracemalloc.get_traced_memory()[1] < batch.nbytes / 2
+    finally:
+        tracemalloc.stop()
+
+
 def test_exact_copies_link(spark):
     texts = ["one text of a few words here", "other", " \n", "one text of a few words here", " \n", None, "one text of a few words here"]
     rows = [*enumerate(texts), (3, "a second text under the same id"), (7, "a second text under the same id")]
