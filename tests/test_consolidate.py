@@ -4,8 +4,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from kwlens.plans import duckdb_sql
-from kwlens.plans.consolidate import CleanParams, consolidate, consolidated
+from kwlens.plans import analysis, duckdb_sql
+from kwlens.plans.consolidate import CleanParams, consolidate, consolidated, monthly_columns
 from kwlens.plans.scoring import opportunity_top5, score_with
 
 RAW_SCHEMA = (
@@ -90,3 +90,13 @@ def test_opportunity_top5_matches_sql(spark, data_dir, scale):
     got = [(r["rank"], r["keyword"], r["score"]) for r in opportunity_top5(spark, base).orderBy("rank").collect()]
     assert [g[:2] for g in got] == [w[:2] for w in want]
     assert [g[2] for g in got] == pytest.approx([w[2] for w in want], rel=1e-12)
+
+
+def test_rank_correlations_average_core_metrics_only(spark, data_dir, monkeypatch):
+    base, given = f"{data_dir}/sf0.001", []
+    monkeypatch.setattr(analysis, "spearman_matrix", lambda df, metrics: given.append(df))
+    analysis.spearman(spark, base)
+    wanted = consolidated(spark, base).select("keyword", *analysis.CORE_METRICS)
+    assert not monthly_columns(given[0].columns)
+    found = given[0].select(wanted.columns)
+    assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
