@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -198,16 +198,18 @@ def candidate_pairs(table: pa.Table) -> pa.Table:
 
 
 def open_cells(shingle: int):
-    """A function from (doc, text) to one row per signature, with what is needed to pair documents by it."""
+    """A function from (doc, text) to the size of its set and its signatures, with how many of them a linked set must share."""
 
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for t in few_rows(tables) for row in zip(*(c.to_pylist() for c in t.columns)))
         for kept, data, counts in batches(rows, 1, lower=True, size_limit=TEXT_BYTES):
             hashes, sizes = shingle_sets(data, counts, shingle)
             signature, owner, shared = signatures(hashes, sizes, CLOSE_SPARE)
-            doc = np.array([r[0] for r in kept], np.int64)[owner]
-            columns = (signature.view(np.int64), doc, sizes[owner], shared)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "doc", "size", "shared"])
+            by = np.argsort(owner, kind="stable")
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(kept)))])
+            lists = [pa.LargeListArray.from_arrays(ends, pa.array(c[by])).cast(pa.list_(pa.int64())) for c in (signature.view(np.int64), shared)]
+            columns = [pa.array([r[0] for r in kept], pa.int64()), pa.array(sizes, pa.int64()), *lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "size", "signature", "shared"])
 
     return run
 
@@ -244,9 +246,9 @@ def as_sets(shingle: int):
 
 
 def sets_of(keyed: DataFrame, needed: DataFrame, shingle: int) -> DataFrame:
-    """Shingle sets (doc, set) of the documents ``needed`` (doc). Sets are made where the texts are, which stay there."""
-    sets = keyed.select("doc", "text").mapInArrow(where_id(may_be_in(needed), as_sets(shingle)), "doc long, set binary")
-    return sets.join(needed, "doc", "left_semi")
+    """``needed``, which names each ``doc`` once, with the shingle ``set`` of each. Sets are made where the texts are, which stay there."""
+    sets = keyed.select("doc", "text").mapInArrow(where_id(may_be_in(needed.select("doc")), as_sets(shingle)), "doc long, set binary")
+    return sets.join(needed, "doc")
 
 
 def linked(keyed: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
@@ -260,6 +262,23 @@ def linked(keyed: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
 def connecting(keyed: DataFrame, pairs: DataFrame, known: DataFrame, shingle: int) -> DataFrame:
     """``known`` links and enough of those among ``pairs`` (a, b, hits) to connect all that ``pairs`` can connect.
 
+    Documents that pairs connect form a crowd. Where it takes fewer copies of shingle sets to bring a crowd
+    together than to compare it pair by pair, each set moves once for every block of the crowd.
+    """
+    member = settled(crowds_of(pairs.select("a", "b")))
+    sets = settled(sets_of(keyed, member, shingle))
+    named = pairs.join(member, F.col("a") == F.col("doc")).groupBy("crowd").agg(F.count("*").alias("pairs"))
+    crowds = sets.groupBy("crowd").agg(F.count("*").alias("docs"), blocks_of("set").alias("blocks")).join(named, "crowd")
+    crowds = settled(crowds.select("crowd", "blocks", (F.col("blocks") * F.col("docs") <= 2 * F.col("pairs")).alias("together")))
+    links = settled(known.select("a", "b").union(links_within(sets.join(crowds.where("together"), "crowd"))))
+    wide = member.join(crowds.where("not together"), "crowd").select(F.col("doc").alias("a"))
+    rest = settled(pairs.join(wide, "a"))
+    return links if rest.isEmpty() else connecting_pairs(keyed, rest, links, shingle)
+
+
+def connecting_pairs(keyed: DataFrame, pairs: DataFrame, known: DataFrame, shingle: int) -> DataFrame:
+    """:func:`connecting`, pair by pair.
+
     Each document is first compared with the partner that shares most with it. That joins most
     groups of copies, and only pairs whose ends are still apart need a look.
     """
@@ -319,18 +338,43 @@ def connecting_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ends.min(axis=1), "b": ends.max(axis=1)})
 
 
+def crowds_of(pairs: DataFrame) -> DataFrame:
+    """Each ``doc`` that ``pairs`` (a, b) name and its ``crowd``, the smallest document that they connect it to."""
+    member = components(pairs).select(F.col("node").alias("doc"), F.col("component").alias("crowd"))
+    return member.union(member.select(F.col("crowd").alias("doc"), "crowd").distinct())
+
+
+def blocks_of(sets: str) -> Column:
+    """Into how many blocks of bounded size a group of shingle sets is cut."""
+    weight = F.greatest(F.octet_length(sets) / SET_BYTES, F.lit(LEAST_WEIGHT))
+    return F.ceil(F.sum(weight) / BLOCK_WEIGHT).cast("int")
+
+
+def links_within(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all documents of each crowd that their shingle sets connect.
+
+    ``sets`` has crowd, doc, set, and the number of ``blocks`` of the crowd. Each two blocks are compared
+    in a task of their own, which returns links only.
+    """
+    mine, other = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = sets.select(
+        "crowd", "doc", "set", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    ).select("crowd", F.least("mine", other).alias("one"), F.greatest("mine", other).alias("two"), "doc", "set")
+    return dealt.groupBy("crowd", "one", "two").applyInPandas(connecting_links, "a long, b long")
+
+
 def links_apart(keyed: DataFrame, crowded: DataFrame, links: DataFrame, shingle: int) -> DataFrame:
     """Links (a, b) between ``crowded`` documents that ``links`` do not connect yet, enough to connect them.
 
-    Documents that may link across components form crowds. A crowd is cut into blocks of bounded
-    size, and each two blocks are compared in a task of their own, which returns links only.
+    Documents that may link across components form crowds, which are compared block by block.
     """
     parts = components(links).select(F.col("node").alias("doc"), "component")
     placed = settled(crowded.select("doc").join(parts, "doc", "left").select("doc", F.coalesce("component", "doc").alias("part")))
     cells = keyed.select("doc", "text").mapInArrow(
-        where_id(may_be_in(placed.select("doc")), open_cells(shingle)), "signature long, doc long, size long, shared long"
+        where_id(may_be_in(placed.select("doc")), open_cells(shingle)), "doc long, size long, signature array<long>, shared array<long>"
     )
-    cells = cells.join(placed, "doc")
+    # Joined while a document is one row; its signatures are hundreds.
+    cells = cells.join(placed, "doc").select("doc", "part", "size", F.inline(F.arrays_zip("signature", "shared")))
     groups = cells.groupBy("signature").agg(F.count("*").alias("n"), F.min("part").alias("lo"), F.max("part").alias("hi"))
     torn = settled(groups.where("lo < hi").select("signature", "n"))
     # Pairs that link share ``shared`` signatures, so one of them is not among the ``shared`` - 1 most frequent of either end.
@@ -344,22 +388,11 @@ def links_apart(keyed: DataFrame, crowded: DataFrame, links: DataFrame, shingle:
     # A crowd: all that common signatures connect, each document by the smallest one that has the signature.
     first = rare.groupBy("signature").agg(F.min("doc").alias("first"), F.min("part").alias("lo"), F.max("part").alias("hi"))
     met = rare.join(first.where("lo < hi"), "signature")
-    crowds = components(met.select(F.col("doc").alias("a"), F.col("first").alias("b")))
-    member = crowds.select(F.col("node").alias("doc"), F.col("component").alias("crowd"))
-    member = member.union(member.select(F.col("crowd").alias("doc"), "crowd").distinct())
-    member = settled(member)
-    sets = sets_of(keyed, member.select("doc"), shingle)
+    member = settled(crowds_of(met.select(F.col("doc").alias("a"), F.col("first").alias("b"))))
+    sets = sets_of(keyed, member, shingle)
     # Of equal sets in one component, one stands for all.
-    once = sets.join(member, "doc").join(placed, "doc").groupBy("crowd", "part", "set").agg(F.min("doc").alias("doc"))
-    once = settled(once.withColumn("weight", F.greatest(F.octet_length("set") / SET_BYTES, F.lit(LEAST_WEIGHT))))
-    blocks = once.groupBy("crowd").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).cast("int").alias("blocks"))
-    mine, other = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"), F.col("other")
-    dealt = (
-        once.join(blocks, "crowd")
-        .select("crowd", "doc", "set", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("crowd", F.least("mine", other).alias("one"), F.greatest("mine", other).alias("two"), "doc", "set")
-    )
-    return dealt.groupBy("crowd", "one", "two").applyInPandas(connecting_links, "a long, b long")
+    once = settled(sets.join(placed, "doc").groupBy("crowd", "part", "set").agg(F.min("doc").alias("doc")))
+    return links_within(once.join(once.groupBy("crowd").agg(blocks_of("set").alias("blocks")), "crowd"))
 
 
 def exact_copies(hashed: DataFrame) -> DataFrame:

@@ -222,6 +222,34 @@ def test_texts_of_a_batch_are_copied_a_few_at_a_time():
         tracemalloc.stop()
 
 
+def test_candidates_meet_once_for_a_group(spark, monkeypatch):
+    """Fifteen pairs among six texts: each set of shingles moves once, not once for each of its pairs."""
+    base = [f"w{i}" for i in range(100)]
+    texts = [(i, " ".join(base[:99] + [f"v{i}"])) for i in range(6)]
+    keyed = spark.createDataFrame([(i, t.encode()) for i, t in texts], "doc long, text binary")
+    pairs = spark.createDataFrame([(a, b, 1) for b in range(6) for a in range(b)], "a long, b long, hits long")
+    known = spark.createDataFrame([], "a long, b long")
+    moved = []
+    within = neardup.links_within
+    monkeypatch.setattr(neardup, "links_within", lambda sets: moved.append(sets.count()) or within(sets))
+    links = {(r.a, r.b) for r in neardup.connecting(keyed, pairs, known, 5).collect()}
+    assert moved == [6]
+    assert components_of(range(6), links) == dict.fromkeys(range(6), 0)
+    # Blocks so small that pairs are cheaper.
+    monkeypatch.setattr(neardup, "BLOCK_WEIGHT", 10)
+    links = {(r.a, r.b) for r in neardup.connecting(keyed, pairs, known, 5).collect()}
+    assert moved == [6, 0]
+    assert components_of(range(6), links) == dict.fromkeys(range(6), 0)
+
+
+def test_signatures_of_a_document_stay_in_one_row():
+    batch = pa.RecordBatch.from_pydict({"doc": [5, 7, 9], "text": [b"a b c d e f g h", None, b"a b c d e f g i"]})
+    rows = [r for out in neardup.open_cells(5)(iter([batch])) for r in out.to_pylist()]
+    assert [(r["doc"], r["size"]) for r in rows] == [(5, 4), (7, 0), (9, 4)]
+    assert all(len(r["signature"]) == len(r["shared"]) for r in rows)
+    assert set(rows[0]["signature"]) & set(rows[2]["signature"]) and not rows[1]["signature"]
+
+
 def test_exact_copies_link(spark):
     texts = ["one text of a few words here", "other", " \n", "one text of a few words here", " \n", None, "one text of a few words here"]
     rows = [*enumerate(texts), (3, "a second text under the same id"), (7, "a second text under the same id")]
